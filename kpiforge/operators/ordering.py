@@ -23,14 +23,13 @@ def _sort_key(c: Column | str) -> Column:
     return F.col(c).asc_nulls_last() if isinstance(c, str) else c
 
 
-def rows_before(
+def running_totals(
     df: DataFrame,
     order: Sequence[Column | str],
-    name: str = "before",
-    weight: str | None = None,
+    weights: dict[str, Column],
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the number (or summed ``weight``) of rows strictly earlier in ``order``.
+    """Add one column per entry of ``weights``: the sum of that weight over all rows strictly earlier in ``order``.
 
     Ties in ``order`` are numbered in an arbitrary but fixed way.  Sort keys may
     carry their own direction and null placement (``F.col(c).desc_nulls_last()``).
@@ -38,34 +37,36 @@ def rows_before(
     spark = df.sparkSession
     keys = [_sort_key(c) for c in order]
     n = partitions or shuffle_partitions(spark)
-    ranged = checkpoint(df.repartitionByRange(n, *keys).withColumn(PART, F.spark_partition_id()))
-    local_window = Window.partitionBy(PART).orderBy(*keys)
-    if weight is None:
-        local = F.row_number().over(local_window) - F.lit(1)
-        total = F.count(F.lit(1))
-    else:
-        local = F.coalesce(
-            F.sum(weight).over(local_window.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        )
-        total = F.sum(weight)
-    totals = ranged.groupBy(PART).agg(total.alias("_part_total"))
+    weighted = df.withColumns({f"_w_{name}": w for name, w in weights.items()})
+    ranged = checkpoint(weighted.repartitionByRange(n, *keys).withColumn(PART, F.spark_partition_id()))
+    earlier = Window.partitionBy(PART).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(PART).agg(*[F.sum(f"_w_{name}").alias(f"_t_{name}") for name in weights])
     # One row per shuffle partition, so a single ordered window here is bounded by the partition count.
+    before_part = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         PART,
-        F.coalesce(
-            F.sum("_part_total").over(
-                Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+        *[F.coalesce(F.sum(f"_t_{name}").over(before_part), F.lit(0)).alias(f"_o_{name}") for name in weights],
     )
-    numbered = ranged.withColumn("_local", local)
-    return (
-        numbered.join(F.broadcast(offsets), PART)
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop(PART, "_local", "_offset")
+    local = ranged.withColumns(
+        {f"_l_{name}": F.coalesce(F.sum(f"_w_{name}").over(earlier), F.lit(0)) for name in weights}
     )
+    out = local.join(F.broadcast(offsets), PART).withColumns(
+        {name: (F.col(f"_o_{name}") + F.col(f"_l_{name}")).cast("long") for name in weights}
+    )
+    helper = [PART] + [f"_{k}_{name}" for name in weights for k in ("w", "l", "o")]
+    return out.drop(*helper)
+
+
+def rows_before(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "before",
+    weight: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the number of rows (or summed ``weight``) strictly earlier in ``order``."""
+    w = F.lit(1).cast("long") if weight is None else F.col(weight)
+    return running_totals(df, order, {name: w}, partitions)
 
 
 def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
