@@ -59,10 +59,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A named folder beside the checkpoints for job outputs such as exports."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    parent = base.rsplit("/", 1)[0]
-    return f"{parent}/kpiforge-{name}"
+    """A stable named folder under the configured checkpoint root, for job outputs and stream state.
+
+    The root comes from ``spark.checkpoint.dir`` when it is set, so the same job
+    finds its earlier progress in a later session.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        current = ensure_checkpoint_dir(spark).rstrip("/")
+        root = current.rsplit("/", 1)[0]
+    return f"{root.rstrip('/')}/kpiforge/{name}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
