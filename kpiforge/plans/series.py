@@ -104,3 +104,17 @@ SERIES_LINEAR_FORECAST_SQL = (
     "SELECT series_id, CAST(k AS INTEGER) AS point, lo + k * (hi + 30.0 - lo) / 199.0 AS x_days, "
     "a + b * (lo + k * (hi + 30.0 - lo) / 199.0) AS y_hat FROM f, (SELECT unnest(range(0, 200)) AS k) r"
 )
+
+
+def series_boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted regression trees per series with ten or more instants, 100 points up to 30 days ahead."""
+    from kpiforge.operators.forecast import forecast_boosted
+
+    return forecast_boosted(points(spark, folder), SERIES_KEY, "ds", "y", horizon_days=30.0, n_points=100)
+
+
+def series_seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Changepoint trend times yearly seasonality per series, over history and twelve periods ahead."""
+    from kpiforge.operators.forecast import forecast_seasonal
+
+    return forecast_seasonal(points(spark, folder), SERIES_KEY, "ds", "y", periods=FUTURE_PERIODS)
