@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
+import urllib.parse
 import urllib.request
 
 import pyarrow as pa
@@ -16,9 +18,14 @@ TIMEOUT_SECONDS = 10
 MAX_BYTES = 1_000_000_000
 
 
+def quoted(url: str) -> str:
+    """The URL with spaces and non-ASCII characters percent-encoded."""
+    return urllib.parse.quote(url, safe=":/?&=%#@+,;~!$'()*[]")
+
+
 def _fetch(url: str) -> tuple[int | None, str | None, bytes | None]:
     try:
-        with urllib.request.urlopen(url, timeout=TIMEOUT_SECONDS) as resp:
+        with urllib.request.urlopen(quoted(url), timeout=TIMEOUT_SECONDS) as resp:
             status = getattr(resp, "status", None) or 200
             body = resp.read(MAX_BYTES + 1)
             if len(body) > MAX_BYTES:
@@ -26,8 +33,8 @@ def _fetch(url: str) -> tuple[int | None, str | None, bytes | None]:
             return status, None, (body if status == 200 else None)
     except urllib.error.HTTPError as e:
         return e.code, str(e), None
-    except (urllib.error.URLError, OSError, ValueError) as e:
-        return None, str(e), None
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError, UnicodeError) as e:
+        return None, f"{type(e).__name__}: {e}", None
 
 
 def _batches(batches):
