@@ -12,6 +12,7 @@ from tests.oracle import assert_same
 CASES = [
     (cases.outcome_label_check, cases.OUTCOME_LABEL_CHECK_SQL),
     (cases.outcome_labels, cases.OUTCOME_LABELS_SQL),
+    (cases.majority_confusion, cases.MAJORITY_CONFUSION_SQL),
     (cases.majority_class_report, cases.MAJORITY_CLASS_REPORT_SQL),
     (cases.majority_summary, cases.MAJORITY_SUMMARY_SQL),
     (cases.majority_global_metrics, cases.MAJORITY_GLOBAL_METRICS_SQL),
