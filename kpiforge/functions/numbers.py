@@ -16,8 +16,8 @@ NUMBER_WITH_THOUSANDS = r"[-+]?\d{1,3}(?:,\d{3})*(?:\.\d*)?"
 NUMBER_PLAIN = r"[-+]?\d+(?:\.\d*)?|[-+]?\.\d+"
 # A whole value that is a number: sign, digits with at most one point, optional exponent.
 NUMERIC_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
-# Leading or trailing white space.
-EDGE_SPACE = r"^\s+|\s+$"
+# White space stripped from both ends of a value: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,7 +26,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Strip leading and trailing white space (tabs and line ends included)."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_text(c: Column | str) -> Column:
@@ -47,7 +47,7 @@ def extract_number(c: Column | str) -> Column:
     match = F.when(
         c.contains(","), F.regexp_extract(c, NUMBER_WITH_THOUSANDS, 0)
     ).otherwise(F.regexp_extract(c, NUMBER_PLAIN, 0))
-    return F.nullif(F.regexp_replace(match, ",", ""), F.lit("")).try_cast("double")
+    return F.nullif(F.replace(match, F.lit(","), F.lit("")), F.lit("")).try_cast("double")
 
 
 def is_numeric_text(c: Column | str) -> Column:
@@ -79,8 +79,8 @@ def clean_cell(cell: Column) -> Column:
     ``12,5`` is 125 while ``-3,502`` and ``1.2.3`` stay text.
     """
     t = trim_ws(cell["text"])
-    digits_only = F.regexp_replace(t, r"[,.]", "").rlike(r"^[0-9]+$")
-    as_number = F.regexp_replace(t, ",", "").try_cast("double")
+    digits_only = F.translate(t, ",.", "").rlike(r"^[0-9]+$")
+    as_number = F.replace(t, F.lit(","), F.lit("")).try_cast("double")
     null_text = F.lit(None).cast("string")
     null_num = F.lit(None).cast("double")
     return (

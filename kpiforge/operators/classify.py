@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators.filters import col, require_columns
 from kpiforge.operators.ordering import global_rank
+from kpiforge.session import spread
 
 MAX_LEVELS = 10000
 SPLIT_SEED = 42
@@ -110,7 +111,7 @@ def fit_and_predict(data: DataFrame, kind: str) -> DataFrame:
     ``data`` holds (features array<double>, label_idx int, is_test boolean).
     Returns (label_idx, prediction) for the test rows.
     """
-    prepared = data.select(
+    prepared = spread(data).select(
         array_to_vector("features").alias("features"), F.col("label_idx").cast("double").alias("label"), "is_test"
     )
     train = prepared.where(~F.col("is_test"))

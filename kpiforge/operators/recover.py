@@ -16,11 +16,13 @@ spread over many tasks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.functions.numbers import clean_cell
+from kpiforge.functions.numbers import clean_cell, trim_ws
 from kpiforge.operators.ordering import running_totals
+from kpiforge.session import spread
 
 GRID = ["doc_id", "table_idx"]
 ROW = ["doc_id", "table_idx", "row_idx"]
@@ -29,7 +31,7 @@ ROW = ["doc_id", "table_idx", "row_idx"]
 def blank_cell(x: Column) -> Column:
     """No number (null or NaN) and no text once trimmed."""
     no_num = x["num"].isNull() | F.isnan(x["num"])
-    no_text = x["text"].isNull() | (F.regexp_replace(x["text"], r"^\s+|\s+$", "") == "")
+    no_text = x["text"].isNull() | (trim_ws(x["text"]) == "")
     return no_num & no_text
 
 
@@ -52,24 +54,38 @@ def flag_blank_rows(grid: DataFrame) -> DataFrame:
     return grid.select(*ROW, F.coalesce(F.exists("cells", lambda x: ~blank_cell(x)), F.lit(False)).alias("valid"))
 
 
+def _flagged(cells: Column) -> Column:
+    """Cells with their blank and number-like flags, each worked out once per cell."""
+    def flag(x: Column) -> Column:
+        blank = blank_cell(x)
+        has_num = x["num"].isNotNull() & ~F.isnan(x["num"])
+        digit = F.coalesce(x["text"].rlike("[0-9]"), F.lit(False))
+        return F.struct(
+            x["text"].isNotNull().alias("t"), blank.alias("b"), (~blank & (has_num | digit)).alias("n")
+        )
+
+    return F.transform(cells, flag)
+
+
 def row_profile(grid: DataFrame) -> DataFrame:
     """Counts of empty, number-like and text cells per row, and first and last non-blank positions."""
-    empty = F.size(F.filter("cells", blank_cell))
-    numeric = F.size(F.filter("cells", number_like))
-    filled = F.transform("cells", lambda x: ~blank_cell(x))
+    flagged = grid.withColumn("_f", _flagged(F.col("cells")))
+    filled = F.transform("_f", lambda f: ~f["b"])
     first = F.array_position(filled, F.lit(True)) - 1
-    last = F.size("cells") - F.array_position(F.reverse(filled), F.lit(True))
-    return grid.withColumns(
+    last = F.size("_f") - F.array_position(F.reverse(filled), F.lit(True))
+    empty = F.size(F.filter("_f", lambda f: f["b"]))
+    numeric = F.size(F.filter("_f", lambda f: f["n"]))
+    return flagged.withColumns(
         {
             "n_empty": empty.cast("int"),
             "n_numeric": numeric.cast("int"),
-            "n_text": (F.size("cells") - empty - numeric).cast("int"),
-            "valid": F.coalesce(F.exists(filled, lambda f: f), F.lit(False)),
-            "has_text": F.coalesce(F.exists("cells", lambda x: x["text"].isNotNull()), F.lit(False)),
+            "n_text": (F.size("_f") - empty - numeric).cast("int"),
+            "valid": F.coalesce(F.exists("_f", lambda f: ~f["b"]), F.lit(False)),
+            "has_text": F.coalesce(F.exists("_f", lambda f: f["t"]), F.lit(False)),
             "first_cell": F.when(first >= 0, first).cast("int"),
             "last_cell": F.when(first >= 0, last).cast("int"),
         }
-    ).withColumn("is_data", F.col("n_numeric") >= 2)
+    ).withColumn("is_data", F.col("n_numeric") >= 2).drop("_f")
 
 
 def profile_rows(grid: DataFrame) -> DataFrame:
@@ -79,7 +95,9 @@ def profile_rows(grid: DataFrame) -> DataFrame:
 
 def _numbered_rows(grid: DataFrame) -> DataFrame:
     """Cleaned, profiled rows with a run id (blank rows so far) and a global position."""
-    prof = row_profile(clean_cells(grid))
+    prof = row_profile(clean_cells(spread(grid))).select(
+        *ROW, "cells", "valid", "has_text", "is_data", "first_cell", "last_cell"
+    )
     return running_totals(
         prof,
         ROW,
@@ -171,7 +189,7 @@ def _header_value(x: Column) -> Column:
     num = x["num"]
     whole = (num == F.floor(num)) & (F.abs(num) < F.lit(9.0e18))
     num_text = F.when(whole, num.cast("long").cast("string")).otherwise(num.cast("string"))
-    text = F.regexp_replace(x["text"], r"^\s+|\s+$", "")
+    text = trim_ws(x["text"])
     value = F.when(blank_cell(x), F.lit(None).cast("string")).when(
         text.isNotNull() & (text != ""), text
     ).otherwise(num_text)
@@ -253,9 +271,10 @@ class Recovered:
     """All stages of table recovery over one set of grids, computed once and shared."""
 
     def __init__(self, grid: DataFrame):
-        self.numbered = _numbered_rows(grid)
+        # Shared by every later stage; persisted partitions are rebuilt from the checkpoint if lost.
+        self.numbered = _numbered_rows(grid).persist(StorageLevel.MEMORY_AND_DISK)
         self.blocks = _blocks(self.numbered)
-        self.block_rows = _block_rows(self.numbered, self.blocks)
+        self.block_rows = _block_rows(self.numbered, self.blocks).persist(StorageLevel.MEMORY_AND_DISK)
         self.depths = _depths(self.block_rows, self.blocks)
         self.names = _unique(_flatten(self.block_rows, self.depths))
 
@@ -301,7 +320,7 @@ def table_catalog(grid: DataFrame) -> DataFrame:
 def document_signatures(catalog: DataFrame) -> DataFrame:
     """Per document: the table_idx-ordered list of its tables' trimmed column names."""
     trimmed = catalog.select(
-        "doc_id", "table_idx", F.transform("columns", lambda c: F.regexp_replace(c, r"^\s+|\s+$", "")).alias("cols")
+        "doc_id", "table_idx", F.transform("columns", trim_ws).alias("cols")
     )
     return trimmed.groupBy("doc_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("table_idx", "cols"))), lambda t: t["cols"]).alias("signature")
@@ -317,7 +336,7 @@ def match_schema(sources: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     expected = sources.dropDuplicates(["model_id", "source_idx", "table_idx"]).select(
         "model_id", "source_idx", "table_idx",
-        F.transform("columns", lambda c: F.regexp_replace(c, r"^\s+|\s+$", "")).alias("cols"),
+        F.transform("columns", trim_ws).alias("cols"),
     )
     wanted = expected.groupBy("model_id", "source_idx").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("table_idx", "cols"))), lambda t: t["cols"]).alias("signature")

@@ -85,3 +85,17 @@ def is_local(spark: SparkSession) -> bool:
 
 def env_path(name: str) -> str | None:
     return os.environ.get(name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster before CPU-heavy per-row work.
+
+    A small file arrives as one partition, which would leave every other core
+    idle during decoding or cell cleaning.  Inputs that already have at least
+    as many partitions as the cluster has cores are returned unchanged, so
+    large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
