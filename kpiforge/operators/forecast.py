@@ -112,12 +112,14 @@ def boost_bins(n_train, s_train, n_test, s_test, q_test) -> np.ndarray:
 
 def forecast_boosted(df: DataFrame, key: str, ts: str, y: str, horizon_days: float = 30.0, n_points: int = 100) -> DataFrame:
     """Boosted regression trees per series on days since 1970, evaluated on an even grid to a horizon."""
-    pts = df.select(key, days_since_epoch(ts).alias("x"), without_nan(y).alias("y")).where(F.col("y").isNotNull())
-    means = pts.groupBy(key, "x").agg(F.avg("y").alias("y"))
-    stats = means.groupBy(key).agg(
+    pts = df.select(key, days_since_epoch(ts).alias("x"), without_nan(y).alias("y"))
+    # Every distinct instant counts towards the minimum and the range; instants without a value are not fitted.
+    instants = pts.groupBy(key, "x").agg(F.avg("y").alias("y"))
+    stats = instants.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
         F.avg("x").alias("mx"), F.stddev_pop("x").alias("sx"),
     ).where(F.col("n") >= MIN_POINTS)
+    means = instants.where(F.col("y").isNotNull())
     z = (F.col("x") - F.col("mx")) / F.col("sx")
     z_lo = (F.col("lo") - F.col("mx")) / F.col("sx")
     z_hi = (F.col("hi") - F.col("mx")) / F.col("sx")

@@ -95,6 +95,8 @@ def spread(df: DataFrame) -> DataFrame:
     as many partitions as the cluster has cores are returned unchanged, so
     large inputs pay no extra shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
