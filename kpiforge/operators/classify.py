@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LinearSVC,
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 
 from kpiforge.operators.filters import col, require_columns
 from kpiforge.operators.ordering import global_rank
-from kpiforge.session import spread
 
 MAX_LEVELS = 10000
+ROWS_PER_PARTITION = 100_000
 SPLIT_SEED = 42
 TEST_SHARE = 0.3
 SPLIT_BUCKETS = 10000
@@ -88,15 +89,17 @@ def make_model(kind: str, n_train: int, seed: int = SPLIT_SEED):
     """The estimator of each model family, set up as close to the usual defaults as MLlib allows."""
     reg = 1.0 / max(n_train, 1)
     if kind == "tree":
-        return DecisionTreeClassifier(impurity="gini", maxDepth=30, maxBins=64, minInstancesPerNode=1, seed=seed)
+        return DecisionTreeClassifier(
+            impurity="gini", maxDepth=30, maxBins=64, minInstancesPerNode=1, seed=seed, cacheNodeIds=True
+        )
     if kind == "forest":
         return RandomForestClassifier(
             numTrees=100, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=20, maxBins=64,
-            bootstrap=True, seed=seed,
+            bootstrap=True, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
         )
     if kind == "logistic":
         return LogisticRegression(
-            family="multinomial", regParam=reg, elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-8
+            family="multinomial", regParam=reg, elasticNetParam=0.0, standardization=False, maxIter=1000, tol=1e-6
         )
     if kind == "svm":
         # One binary machine per class, trained side by side; each pass over the data is one Spark job.
@@ -105,18 +108,32 @@ def make_model(kind: str, n_train: int, seed: int = SPLIT_SEED):
     raise ValueError(f"unknown model {kind!r}")
 
 
+def training_partitions(spark, n_rows: int, kind: str) -> int:
+    """Partitions for a fit.
+
+    Each optimiser iteration (logistic, SVM) is a Spark job with little work per
+    row, so those fits get one partition per ROWS_PER_PARTITION rows, at most
+    one per core.  Growing many trees is compute-bound, so forests use every core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if kind == "forest":
+        return cores
+    return max(1, min(cores, -(-n_rows // ROWS_PER_PARTITION)))
+
+
 def fit_and_predict(data: DataFrame, kind: str) -> DataFrame:
     """Train on rows with ``is_test`` false and predict the held-out rows.
 
     ``data`` holds (features array<double>, label_idx int, is_test boolean).
     Returns (label_idx, prediction) for the test rows.
     """
-    prepared = spread(data).select(
+    prepared = data.select(
         array_to_vector("features").alias("features"), F.col("label_idx").cast("double").alias("label"), "is_test"
     )
-    train = prepared.where(~F.col("is_test"))
-    test = prepared.where(F.col("is_test"))
+    train = prepared.where(~F.col("is_test")).drop("is_test")
     n_train = train.count()
+    train = train.repartition(training_partitions(data.sparkSession, n_train, kind)).persist(StorageLevel.MEMORY_AND_DISK)
+    test = prepared.where(F.col("is_test"))
     model = make_model(kind, n_train).setFeaturesCol("features").setLabelCol("label")
     fitted = model.fit(train)
     return fitted.transform(test).select(F.col("label").alias("actual_idx"), F.col("prediction").alias("predicted_idx"))
