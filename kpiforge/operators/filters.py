@@ -45,6 +45,10 @@ def _not_nan(c: Column, dtype: T.DataType) -> Column:
     return ~F.isnan(c) if _is_float(dtype) else F.lit(True)
 
 
+# Predicates may be null for null values: a filter drops those rows and count_if skips them,
+# and leaving them unwrapped lets Spark push the comparison into the Parquet scan.
+
+
 def _compare(c: Column, op: str, value: Column) -> Column:
     if op == ">":
         return c > value
@@ -61,7 +65,7 @@ def equality_predicate(df: DataFrame, column: str, op: str, value) -> Column:
     require_columns(df, [column])
     c = col(column)
     if op == "==":
-        return F.coalesce(c == F.lit(value), F.lit(False))
+        return c == F.lit(value)
     if op == "!=":
         return ~c.eqNullSafe(F.lit(value))
     raise ValueError(f"unknown operator {op!r}")
@@ -78,7 +82,7 @@ def range_predicate(df: DataFrame, column: str, op: str, value) -> Column:
         raise ValueError(f"unknown operator {op!r}")
     dtype = df.schema[column].dataType
     c = col(column)
-    return F.coalesce(_compare(c, op, F.lit(value)) & _not_nan(c, dtype), F.lit(False))
+    return _compare(c, op, F.lit(value)) & _not_nan(c, dtype)
 
 
 def filter_range(df: DataFrame, column: str, op: str, value) -> DataFrame:
@@ -160,10 +164,10 @@ def typed_literal_predicate(df: DataFrame, column: str, op: str, text: str) -> C
     else:
         lit = F.lit(value)
     if op == "==":
-        return F.coalesce((c == lit) & _not_nan(c, dtype), F.lit(False))
+        return (c == lit) & _not_nan(c, dtype)
     if op == "!=":
         return ~c.eqNullSafe(lit)
-    return F.coalesce(_compare(c, op, lit) & _not_nan(c, dtype), F.lit(False))
+    return _compare(c, op, lit) & _not_nan(c, dtype)
 
 
 def filter_typed_literal(df: DataFrame, column: str, op: str, text: str) -> DataFrame:
