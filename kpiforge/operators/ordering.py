@@ -9,7 +9,7 @@ the same partition numbers, even after an executor is lost.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,17 +28,24 @@ def running_totals(
     order: Sequence[Column | str],
     weights: dict[str, Column],
     partitions: int | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``weights``: the sum of that weight over all rows strictly earlier in ``order``.
 
     Ties in ``order`` are numbered in an arbitrary but fixed way.  Sort keys may
     carry their own direction and null placement (``F.col(c).desc_nulls_last()``).
+    ``prepare`` runs on the rows after they are range-partitioned, so costly
+    per-row columns (which the weights may use) are computed once, in parallel,
+    and not for the sample that picks the range bounds.
     """
     spark = df.sparkSession
     keys = [_sort_key(c) for c in order]
     n = partitions or shuffle_partitions(spark)
-    weighted = df.withColumns({f"_w_{name}": w for name, w in weights.items()})
-    ranged = checkpoint(weighted.repartitionByRange(n, *keys).withColumn(PART, F.spark_partition_id()))
+    ranged = df.repartitionByRange(n, *keys)
+    if prepare is not None:
+        ranged = prepare(ranged)
+    weighted = ranged.withColumns({f"_w_{name}": w for name, w in weights.items()})
+    ranged = checkpoint(weighted.withColumn(PART, F.spark_partition_id()))
     earlier = Window.partitionBy(PART).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy(PART).agg(*[F.sum(f"_w_{name}").alias(f"_t_{name}") for name in weights])
     # One row per shuffle partition, so a single ordered window here is bounded by the partition count.

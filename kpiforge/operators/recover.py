@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from kpiforge.functions.numbers import clean_cell, trim_ws
 from kpiforge.operators.ordering import running_totals
-from kpiforge.session import spread
 
 GRID = ["doc_id", "table_idx"]
 ROW = ["doc_id", "table_idx", "row_idx"]
@@ -95,16 +94,19 @@ def profile_rows(grid: DataFrame) -> DataFrame:
 
 def _numbered_rows(grid: DataFrame) -> DataFrame:
     """Cleaned, profiled rows with a run id (blank rows so far) and a global position."""
-    prof = row_profile(clean_cells(spread(grid))).select(
-        *ROW, "cells", "valid", "has_text", "is_data", "first_cell", "last_cell"
-    )
+    def profile(rows: DataFrame) -> DataFrame:
+        return row_profile(clean_cells(rows)).select(
+            *ROW, "cells", "valid", "has_text", "is_data", "first_cell", "last_cell"
+        )
+
     return running_totals(
-        prof,
+        grid.select(*ROW, "ext", "cells"),
         ROW,
         {
             "run": F.when(F.col("valid"), F.lit(0)).otherwise(F.lit(1)).cast("long"),
             "pos": F.lit(1).cast("long"),
         },
+        prepare=profile,
     )
 
 
