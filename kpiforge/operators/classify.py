@@ -31,19 +31,21 @@ SPLIT_BUCKETS = 10000
 
 
 def category_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[list[str], bool]]:
-    """Sorted distinct values (code point order) of each text column, and whether nulls occur."""
+    """Sorted distinct values (code point order) of each text column, and whether nulls occur.
+
+    Distinct values are found by a distributed aggregation and at most
+    MAX_LEVELS + 1 of them reach the driver, so an unexpectedly wide column is
+    refused before it is gathered.
+    """
     require_columns(df, list(columns))
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append(F.array_sort(F.collect_set(col(c))).alias(f"l{i}"))
-        aggs.append(F.count_if(col(c).isNull()).alias(f"n{i}"))
-    row = df.agg(*aggs).first()
     out = {}
-    for i, c in enumerate(columns):
-        levels = list(row[f"l{i}"])
+    for c in columns:
+        values = [r[0] for r in df.select(col(c).alias("v")).distinct().limit(MAX_LEVELS + 2).collect()]
+        has_null = any(v is None for v in values)
+        levels = sorted(v for v in values if v is not None)
         if len(levels) > MAX_LEVELS:
             raise ValueError(f"column {c!r} has more than {MAX_LEVELS} levels")
-        out[c] = (levels, row[f"n{i}"] > 0)
+        out[c] = (levels, has_null)
     return out
 
 

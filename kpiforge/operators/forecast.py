@@ -18,6 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -222,7 +223,8 @@ def _dot(a: Column, b: Column) -> Column:
 
 def forecast_seasonal(df: DataFrame, key: str, ts: str, y: str, periods: int = 12) -> DataFrame:
     """History and ``periods`` future instants per series with at least two distinct instants, and their fit."""
-    freqs = detect_frequency(df, key, ts)
+    # One row per series, reused by the calendar, the setup and the fits.
+    freqs = detect_frequency(df, key, ts).persist(StorageLevel.MEMORY_AND_DISK)
     calendar = future_calendar(df, key, ts, periods, frequencies=freqs)
     pts = df.select(key, F.col(ts).alias("ds"), without_nan(y).alias("y")).where(F.col("y").isNotNull())
     means = pts.groupBy(key, "ds").agg(F.avg("y").alias("y"))
@@ -243,7 +245,7 @@ def forecast_seasonal(df: DataFrame, key: str, ts: str, y: str, periods: int = 1
         F.col("span") >= MIN_SEASON_SPAN_DAYS,
         F.least(F.lit(SEASON_ORDER), F.ceil(F.lit(SEASON_PERIOD_DAYS) / (F.lit(2.0) * gap_days)) - 1),
     ).otherwise(F.lit(0))
-    setup = setup.withColumn("order", F.greatest(order, F.lit(0)).cast("int"))
+    setup = setup.withColumn("order", F.greatest(order, F.lit(0)).cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
 
     def features(rows: DataFrame) -> DataFrame:
         days = days_since_epoch("ds")
@@ -254,7 +256,9 @@ def forecast_seasonal(df: DataFrame, key: str, ts: str, y: str, periods: int = 1
     p_trend = 2 + CHANGEPOINTS
     # Slope changes are shrunk towards zero, as a tight prior on changepoints does.
     trend_penalty = [0.0, 0.0] + [1.0 / (CHANGEPOINTS * CHANGEPOINT_PRIOR * 20)] * CHANGEPOINTS
-    trend_beta = _solve(_normal_sums(hist, key, "_trend_x", "_ys", "_s"), key, "_s", p_trend, trend_penalty, "_bt")
+    trend_beta = _solve(
+        _normal_sums(hist, key, "_trend_x", "_ys", "_s"), key, "_s", p_trend, trend_penalty, "_bt"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     hist = hist.join(trend_beta, key).withColumn("_trend", _dot(F.col("_trend_x"), F.col("_bt")))
     ratio = hist.where(F.abs("_trend") > F.lit(1e-6)).withColumn("_r", F.col("_ys") / F.col("_trend") - F.lit(1.0))
     p_season = 2 * SEASON_ORDER
