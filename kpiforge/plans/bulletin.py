@@ -467,3 +467,8 @@ ARRIVALS_GRID_SQL = (
     + " AS x FROM bulletin_rows)) SELECT CAST(k AS INTEGER) AS point, lo + k * (hi + 10.0 - lo) / 199.0 AS x "
     "FROM b, (SELECT unnest(range(0, 200)) AS k) g WHERE lo IS NOT NULL"
 )
+
+
+def category_counts_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per area and category value, one zero-filled count column per category in sorted order."""
+    return aggregate.group_by(bulletin(spark, folder), ["area"], [("category", "count_categories")])

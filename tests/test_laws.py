@@ -88,3 +88,12 @@ def test_positions_within_groups_are_dense(spark, odd_dir):
     pos = positions_within(rows, ["doc_id"], ["row_idx"])
     check = pos.groupBy("doc_id").agg(F.min("pos").alias("lo"), F.max("pos").alias("hi"), F.count("*").alias("n"))
     assert check.where((F.col("lo") != 0) | (F.col("hi") != F.col("n") - 1)).count() == 0
+
+
+def test_category_count_columns_match_a_crosstab(spark, odd_dir):
+    got = bulletin.category_counts_by_area(spark, odd_dir).toPandas().set_index("area").sort_index()
+    pdf = bulletin.bulletin(spark, odd_dir).toPandas()
+    want = pdf.dropna(subset=["category"]).groupby(["area", "category"]).size().unstack(fill_value=0)
+    want = want.reindex(sorted(pdf["area"].dropna().unique()), fill_value=0).sort_index()
+    assert list(got.columns) == sorted(want.columns)
+    assert (got[sorted(want.columns)].values == want[sorted(want.columns)].values).all()
