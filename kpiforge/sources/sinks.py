@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 import zipfile
 from collections.abc import Sequence
 from xml.sax.saxutils import escape
@@ -56,8 +57,8 @@ def _field_of(name: str):
 
 
 def write_column_json(objects: DataFrame, path: str) -> None:
-    """One text line per document: its column-oriented JSON object."""
-    objects.select("json").write.mode("overwrite").text(path)
+    """One text line per document: its column-oriented JSON object; ``path`` must not exist yet."""
+    objects.select("json").write.mode("errorifexists").text(path)
 
 
 def _cell_xml(ref: str, v) -> str:
@@ -148,12 +149,14 @@ def export_workbooks(df: DataFrame, key: str, order: str, out_dir: str) -> DataF
 
     Returns (key, part, n_rows, path), one row per workbook written.  Rows are
     numbered per key with a distributed ranking and cut into parts, so a key
-    with many rows is written by several tasks, one workbook each.
+    with many rows is written by several tasks, one workbook each.  Every call
+    writes into a new ``run-<id>`` folder under ``out_dir``, so earlier exports
+    are never replaced; a retried task rewrites only its own workbook.
     """
     header = [c for c in df.columns if c != key]
     numbered = positions_within(df, [key], [order], name="_pos")
     parts = numbered.withColumn("_part", F.floor(F.col("_pos") / F.lit(MAX_SHEET_ROWS)).cast("int"))
-    base = out_dir.rstrip("/")
+    base = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
     key_type = df.schema[key].dataType.simpleString()
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -1,9 +1,10 @@
 """Keyed upserts of bulletin loads from a stream, so reloaded batches never double count.
 
-Each micro-batch keeps one row per key and is written under its batch id;
-rewriting a batch id replaces that batch, so a replay after a failure is
-idempotent.  The target table is read as the newest row per key over all
-committed batches (a merge on read); ``compact`` rewrites it as one table.
+Each micro-batch keeps one row per key and is appended under its batch id.
+A batch replayed after a failure appends identical rows under the same id,
+and reading the target keeps one row per key from the newest batch holding it
+(a merge on read), so replays never double count.  ``compact`` writes the
+merged target as one new table.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def _merge_batch(target: str, key: Sequence[str]):
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Rows sharing a key within one load are copies; keep one per key.
         one = batch.dropDuplicates(list(key)).withColumn("_batch", F.lit(batch_id).cast("long"))
-        one.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        one.write.mode("append").parquet(f"{target}/batch={batch_id}")
 
     return merge
 
@@ -64,7 +65,7 @@ def target_table(spark: SparkSession, target: str, key: Sequence[str] = KEY) ->
 
 
 def compact(spark: SparkSession, target: str, out: str, key: Sequence[str] = KEY) -> DataFrame:
-    """Write the merged target as a single table and return it read back."""
-    target_table(spark, target, key).write.mode("overwrite").parquet(out)
+    """Write the merged target as a single new table at ``out`` and return it read back."""
+    target_table(spark, target, key).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
