@@ -472,3 +472,18 @@ ARRIVALS_GRID_SQL = (
 def category_counts_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per area and category value, one zero-filled count column per category in sorted order."""
     return aggregate.group_by(bulletin(spark, folder), ["area"], [("category", "count_categories")])
+
+
+WEIGHT_PIE_SQL = (
+    "WITH s AS (" + GROUP_SUM_SQL + "), t AS (SELECT sum(weight_kg_sum) AS total FROM s) "
+    "SELECT coalesce(category, '') AS label, weight_kg_sum AS value, "
+    "CASE WHEN t.total <> 0 THEN round(100.0 * weight_kg_sum / t.total, 1) END AS pct, t.total AS total, "
+    "coalesce(category, '') || ' (' || format('{:,}', CAST(round(weight_kg_sum, 0) AS BIGINT)) || ')' AS legend "
+    "FROM s, t"
+)
+
+PERIOD_TIMES_SQL = (
+    "WITH p AS (SELECT doc_id, row_idx, regexp_replace(period_text, '^\\s+|\\s+$', '', 'g') AS t FROM bulletin_rows) "
+    "SELECT doc_id, row_idx, CAST(coalesce(try_strptime(t, '%Y'), try_strptime(t, '%Y-%m-%d'), "
+    "try_strptime(t, '%d/%m/%Y'), try_strptime(t, '%Y-%m-%d %H:%M:%S')) AS TIMESTAMP) AS ds FROM p"
+)

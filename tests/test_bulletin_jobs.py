@@ -36,6 +36,8 @@ CASES = [
     (bulletin.arrivals_departures_points, bulletin.ARRIVALS_DEPARTURES_POINTS_SQL),
     (bulletin.arrivals_histogram, bulletin.ARRIVALS_HISTOGRAM_SQL),
     (bulletin.arrivals_grid, bulletin.ARRIVALS_GRID_SQL),
+    (bulletin.weight_pie, bulletin.WEIGHT_PIE_SQL),
+    (bulletin.period_times, bulletin.PERIOD_TIMES_SQL),
     (kpi.kpi_category_share, kpi.KPI_CATEGORY_SHARE_SQL),
     (kpi.kpi_trend, kpi.KPI_TREND_SQL),
     (kpi.kpi_trend_overlay, kpi.KPI_TREND_OVERLAY_SQL),
