@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,30 +64,48 @@ KPI_CATEGORY_SHARE_SQL = (
 )
 
 
-@dataclass
 class Trend:
-    forecast: DataFrame  # area, point, arrivals, departures
-    history: DataFrame  # area, x, y
-    description: DataFrame  # nine statistics of arrivals and departures
-    balance_line: DataFrame  # line data of balance by year per document
-    overlay: DataFrame  # history and forecast on shared axes
+    """The trend KPI's outputs.
+
+    ``forecast`` (area, point, arrivals, departures) and ``history`` (area, x, y)
+    are plain lazy plans; ``description``, ``balance_line`` and ``overlay`` are
+    built on first use, since ordering and exact quantiles checkpoint their input.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self.recovered = filters.recover_numbers(rows, ["arrivals_text", "departures_text", "balance_text"])
+        self.history = self.recovered.select(
+            "area", F.col("arrivals_text").alias("x"), F.col("departures_text").alias("y")
+        ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+        self.forecast = forecast_linear(
+            self.history, ["area"], "x", "y", TREND_HORIZON, TREND_POINTS, x_name="arrivals", y_name="departures"
+        )
+
+    @cached_property
+    def description(self) -> DataFrame:
+        """Nine statistics of recovered arrivals and departures."""
+        return aggregate.describe(
+            self.recovered.select(
+                F.col("arrivals_text").alias("arrivals"), F.col("departures_text").alias("departures")
+            ),
+            ["arrivals", "departures"],
+        )
+
+    @cached_property
+    def balance_line(self) -> DataFrame:
+        """Line data of balance by year per document."""
+        return charts.line_series(self.rows, "doc_id", "row_idx", "year_text", "balance_text")
+
+    @cached_property
+    def overlay(self) -> DataFrame:
+        """History points and the forecast line on shared axes."""
+        line = self.forecast.select("area", F.col("arrivals").alias("x"), F.col("departures").alias("y"))
+        return charts.overlay_series(self.history, line, ["area"])
 
 
 def trend(rows: DataFrame) -> Trend:
-    recovered = filters.recover_numbers(rows, ["arrivals_text", "departures_text", "balance_text"])
-    pairs = recovered.select(
-        "area", F.col("arrivals_text").alias("x"), F.col("departures_text").alias("y")
-    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    fc = forecast_linear(pairs, ["area"], "x", "y", TREND_HORIZON, TREND_POINTS, x_name="arrivals", y_name="departures")
-    description = aggregate.describe(
-        recovered.select(F.col("arrivals_text").alias("arrivals"), F.col("departures_text").alias("departures")),
-        ["arrivals", "departures"],
-    )
-    line = charts.line_series(rows, "doc_id", "row_idx", "year_text", "balance_text")
-    overlay = charts.overlay_series(
-        pairs, fc.select("area", F.col("arrivals").alias("x"), F.col("departures").alias("y")), ["area"]
-    )
-    return Trend(fc, pairs, description, line, overlay)
+    return Trend(rows)
 
 
 def kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
