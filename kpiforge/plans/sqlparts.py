@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements of the jobs (DuckDB dialect)."""
+"""SQL fragments shared by the statements that state each job's result (DuckDB dialect)."""
 
 from __future__ import annotations
 

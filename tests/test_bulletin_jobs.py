@@ -1,4 +1,4 @@
-"""Bulletin jobs against reference SQL, on the regular tables and on the odd copy."""
+"""Bulletin jobs against SQL statements of their results, on the regular tables and on the odd copy."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ import pytest
 
 from kpiforge.operators import aggregate, recover
 from kpiforge.plans import bulletin, grids
-from tests.grid_reference import blank, clean, number_like, recover_all
+from tests.grid_rules import blank, clean, number_like, recover_all
 
 
 @pytest.fixture(scope="module", params=["mid_dir", "odd_dir"])

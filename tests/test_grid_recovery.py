@@ -8,7 +8,7 @@ import pytest
 
 from kpiforge.operators import recover
 from kpiforge.tables import read_table
-from tests.grid_reference import clean, recover_all
+from tests.grid_rules import clean, recover_all
 
 
 @pytest.fixture(scope="module", params=["mid_dir", "odd_dir"])

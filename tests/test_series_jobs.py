@@ -1,4 +1,4 @@
-"""Series jobs against reference SQL."""
+"""Series jobs against SQL statements of their results."""
 
 from __future__ import annotations
 
