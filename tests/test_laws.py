@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +99,26 @@ def test_category_count_columns_match_a_crosstab(spark, odd_dir):
     want = want.reindex(sorted(pdf["area"].dropna().unique()), fill_value=0).sort_index()
     assert list(got.columns) == sorted(want.columns)
     assert (got[sorted(want.columns)].values == want[sorted(want.columns)].values).all()
+
+
+def test_jobs_fail_instead_of_returning_partial_rows(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.sql.utils import CapturedException
+
+    from kpiforge.functions import parse_time, strict_number
+    from kpiforge.plans.kpi import period_results
+
+    bad_period = spark.createDataFrame([("2022",), ("15/03/2022",), ("marzo",)], "p string")
+    with pytest.raises((CapturedException, PySparkException), match="period_text"):
+        bad_period.select(parse_time("p", "period_text")).collect()
+    good = spark.createDataFrame([(" 2022 ",), ("2022-03-15 08:30:00",), (None,)], "p string")
+    assert [r[0] for r in good.select(parse_time("p", "period_text")).collect()] == [
+        dt.datetime(2022, 1, 1), dt.datetime(2022, 3, 15, 8, 30), None]
+    with pytest.raises((CapturedException, PySparkException), match="arrivals"):
+        spark.createDataFrame([("12",), ("1,234",)], "a string").select(strict_number("a", "arrivals")).collect()
+    rows = spark.createDataFrame(
+        [(1, 0, "sin año", "Norte", 5.0), (1, 1, "2021", ".TOTAL", None)],
+        "doc_id long, row_idx long, year_text string, area string, result double",
+    )
+    with pytest.raises((CapturedException, PySparkException), match="year"):
+        period_results(rows).collect()
