@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import http.client
+from concurrent.futures import ThreadPoolExecutor
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -15,6 +16,7 @@ from kpiforge.sources.decoders import extension
 
 FETCH_SCHEMA = "doc_id long, url string, ext string, status int, error string, length long, content binary"
 TIMEOUT_SECONDS = 10
+FETCHES_PER_TASK = 8
 MAX_BYTES = 1_000_000_000
 
 
@@ -40,19 +42,21 @@ def _fetch(url: str) -> tuple[int | None, str | None, bytes | None]:
 def _batches(batches):
     schema = pa.schema([("doc_id", pa.int64()), ("url", pa.string()), ("ext", pa.string()), ("status", pa.int32()),
                         ("error", pa.string()), ("length", pa.int64()), ("content", pa.binary())])
-    for batch in batches:
-        d = batch.to_pydict()
-        out = {n: [] for n in schema.names}
-        for doc_id, url in zip(d["doc_id"], d["url"]):
-            status, error, body = _fetch(url)
-            out["doc_id"].append(doc_id)
-            out["url"].append(url)
-            out["ext"].append(extension(url.split("?", 1)[0]))
-            out["status"].append(status)
-            out["error"].append(error)
-            out["length"].append(len(body) if body is not None else 0)
-            out["content"].append(body)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+    # Downloads wait on the network, so each task keeps several in flight.
+    with ThreadPoolExecutor(max_workers=FETCHES_PER_TASK) as pool:
+        for batch in batches:
+            d = batch.to_pydict()
+            results = list(pool.map(_fetch, d["url"]))
+            out = {n: [] for n in schema.names}
+            for doc_id, url, (status, error, body) in zip(d["doc_id"], d["url"], results):
+                out["doc_id"].append(doc_id)
+                out["url"].append(url)
+                out["ext"].append(extension(url.split("?", 1)[0]))
+                out["status"].append(status)
+                out["error"].append(error)
+                out["length"].append(len(body) if body is not None else 0)
+                out["content"].append(body)
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
 def fetch_urls(urls: DataFrame) -> DataFrame:
