@@ -72,8 +72,49 @@ def rows_before(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the number of rows (or summed ``weight``) strictly earlier in ``order``."""
-    w = F.lit(1).cast("long") if weight is None else F.col(weight)
-    return running_totals(df, order, {name: w}, partitions)
+    if weight is not None:
+        return running_totals(df, order, {name: F.col(weight)}, partitions)
+    return _row_numbers(df, order, name, partitions)
+
+
+# monotonically_increasing_id puts the partition index above bit 33 and the row's place below it.
+_ROW_BITS = 33
+
+
+def _row_numbers(
+    df: DataFrame, order: Sequence[Column | str], name: str, partitions: int | None
+) -> DataFrame:
+    """Rows before each row, counted without a second shuffle.
+
+    Each range is sorted in place, so a row's place inside its partition comes
+    from ``monotonically_increasing_id`` taken right after the sort; the
+    checkpoint fixes both numbers before anything reads them.
+    """
+    spark = df.sparkSession
+    keys = [_sort_key(c) for c in order]
+    n = partitions or shuffle_partitions(spark)
+    ranged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(PART, F.spark_partition_id())
+        .withColumn("_row_id", F.monotonically_increasing_id())
+    )
+    ranged = checkpoint(ranged)
+    local = F.col("_row_id") - F.shiftleft(F.col(PART).cast("long"), _ROW_BITS)
+    totals = ranged.groupBy(PART).agg(F.count(F.lit(1)).alias("_part_total"))
+    # One row per shuffle partition, so a single ordered window here is bounded by the partition count.
+    offsets = totals.select(
+        PART,
+        F.coalesce(
+            F.sum("_part_total").over(Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    return (
+        ranged.join(F.broadcast(offsets), PART)
+        .withColumn(name, (F.col("_offset") + local).cast("long"))
+        .drop(PART, "_row_id", "_offset")
+    )
 
 
 def global_rank(df: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:

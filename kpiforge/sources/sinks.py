@@ -145,7 +145,7 @@ def _write_bytes(path: str, data: bytes) -> None:
 
 
 def export_workbooks(df: DataFrame, key: str, order: str, out_dir: str) -> DataFrame:
-    """Write each ``key``'s rows, in ``order``, as workbooks of at most 1,048,575 data rows.
+    """Write each ``key``'s rows, all columns, in ``order``, as workbooks of at most 1,048,575 data rows.
 
     Returns (key, part, n_rows, path), one row per workbook written.  Rows are
     numbered per key with a distributed ranking and cut into parts, so a key
@@ -153,7 +153,7 @@ def export_workbooks(df: DataFrame, key: str, order: str, out_dir: str) -> DataF
     writes into a new ``run-<id>`` folder under ``out_dir``, so earlier exports
     are never replaced; a retried task rewrites only its own workbook.
     """
-    header = [c for c in df.columns if c != key]
+    header = list(df.columns)
     numbered = positions_within(df, [key], [order], name="_pos")
     parts = numbered.withColumn("_part", F.floor(F.col("_pos") / F.lit(MAX_SHEET_ROWS)).cast("int"))
     base = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"

@@ -45,7 +45,7 @@ def test_workbook_export_round_trip(spark, odd_dir):
     assert zipfile.ZipFile(io.BytesIO(content)).read("xl/workbook.xml").find(b'name="Datos"') > 0
     sheet = decoders.xlsx_sheets(content)[0]
     header = [c[0] for c in sheet[0][1]]
-    assert header == [c for c in rows.columns if c != "doc_id"]
+    assert header == rows.columns
     assert len(sheet) == counts[one.doc_id] + 1
     # no empty value is written as 0
     flat = [c for _, cells in sheet[1:] for c in cells]
