@@ -9,6 +9,13 @@ from kpiforge.functions.numbers import trim_ws
 
 # Period formats accepted, tried in this order: a bare year, ISO date, day-first date, ISO date and time.
 PERIOD_FORMATS = ["yyyy", "yyyy-MM-dd", "dd/MM/yyyy", "yyyy-MM-dd HH:mm:ss"]
+# The same formats as patterns whose groups give year, month, day, hour, minute and second.
+PERIOD_PATTERNS = [
+    (r"^(\d{4})$", (1, None, None, None, None, None)),
+    (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", (1, 2, 3, None, None, None)),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 2, 1, None, None, None)),
+    (r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$", (1, 2, 3, 4, 5, 6)),
+]
 
 # Display format of report issue times, 12-hour clock with AM or PM.
 REPORT_STAMP_FORMAT = "dd/MM/yyyy, hh:mm:ss a"
@@ -21,10 +28,21 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_time_lenient(c: Column | str) -> Column:
-    """Trimmed text read by the first matching period format; null when none fits."""
+    """Trimmed text read by the first matching period format; null when none fits.
+
+    Fields are taken from the text and assembled without a time zone, so the
+    session's zone and its daylight-saving gaps never shift a value; impossible
+    dates such as 30 February give null.
+    """
     t = trim_ws(_col(c))
-    parsed = [F.try_to_timestamp(t, F.lit(fmt)) for fmt in PERIOD_FORMATS]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    parsed = []
+    for pattern, groups in PERIOD_PATTERNS:
+        parts = [
+            F.regexp_extract(t, pattern, g).cast("int") if g else F.lit(1 if i < 3 else 0)
+            for i, g in enumerate(groups)
+        ]
+        parsed.append(F.when(t.rlike(pattern), F.try_make_timestamp_ntz(*parts)))
+    return F.coalesce(*parsed)
 
 
 def parse_time(c: Column | str, name: str) -> Column:
