@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiforge.session import work_dir
+from kpiforge.session import folder_tag, run_dir, work_dir
 from kpiforge.sources import fetch, sinks
 from kpiforge.tables import read_table
 
 
-def folder_tag(folder: str) -> str:
-    """A short stable name for an input folder, used to keep outputs of different inputs apart."""
-    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
 def bulletin_column_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Each source document's bulletin rows as one column-oriented JSON object, rows in row order."""
+    """Each source document's bulletin rows as one column-oriented JSON object, rows in row order.
+
+    The objects are written once as a table and once as one text line per
+    document; the table is returned.
+    """
     rows = read_table(spark, folder, "bulletin_rows")
-    return sinks.column_json(rows, "doc_id", "row_idx")
+    out = run_dir(spark, f"column_json/{folder_tag(folder)}")
+    sinks.column_json(rows, "doc_id", "row_idx").write.parquet(f"{out}/objects")
+    objects = spark.read.parquet(f"{out}/objects")
+    sinks.write_column_json(objects, f"{out}/lines")
+    return objects
 
 
 def bulletin_workbooks(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiforge.plans.exports import folder_tag
-from kpiforge.session import work_dir
+from kpiforge.session import folder_tag, work_dir
 from kpiforge.streaming import ingest, upsert
 
 

@@ -7,8 +7,10 @@ when it runs in local mode; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +73,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/kpiforge/{name}"
 
 
+def folder_tag(folder: str) -> str:
+    """A short stable name for an input folder, used to keep outputs of different inputs apart."""
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's outputs under ``work_dir(name)``; earlier runs are never touched."""
+    return f"{work_dir(spark, name)}/run-{uuid.uuid4().hex}"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
     try:
