@@ -7,7 +7,6 @@ predicate, so comparisons on stored columns reach the Parquet scan.
 from __future__ import annotations
 
 import datetime
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -174,25 +173,19 @@ def filter_typed_literal(df: DataFrame, column: str, op: str, text: str) -> Data
     return df.filter(typed_literal_predicate(df, column, op, text))
 
 
-_PREDICATE = re.compile(r"^\s*(\S+)\s*(==|!=|>=|<=|>|<)\s*'(.*)'\s*$")
+def predicate_label(column: str, op: str, text: str) -> str:
+    """How a typed-literal predicate is shown, e.g. ``cases == '3'``."""
+    return f"{column} {op} '{text}'"
 
 
-def parse_predicate(predicate: str) -> tuple[str, str, str]:
-    """Split ``"column op 'literal'"`` into its parts."""
-    m = _PREDICATE.match(predicate)
-    if not m:
-        raise ValueError(f"cannot read predicate {predicate!r}")
-    return m.group(1), m.group(2), m.group(3)
-
-
-def count_kept(df: DataFrame, predicates: Sequence[str]) -> DataFrame:
-    """Rows kept by each typed-literal predicate, all counted in one scan."""
-    aggs = []
-    for i, p in enumerate(predicates):
-        column, op, text = parse_predicate(p)
-        aggs.append(F.count_if(typed_literal_predicate(df, column, op, text)).alias(f"n{i}"))
+def count_kept(df: DataFrame, predicates: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Rows kept by each (column, operator, literal text) predicate, all counted in one scan."""
+    aggs = [
+        F.count_if(typed_literal_predicate(df, column, op, text)).alias(f"n{i}")
+        for i, (column, op, text) in enumerate(predicates)
+    ]
     wide = df.agg(*aggs)
-    pairs = ", ".join(f"{_sql_string(p)}, n{i}" for i, p in enumerate(predicates))
+    pairs = ", ".join(f"{_sql_string(predicate_label(*p))}, n{i}" for i, p in enumerate(predicates))
     return wide.selectExpr(f"stack({len(predicates)}, {pairs}) as (predicate, n_kept)")
 
 

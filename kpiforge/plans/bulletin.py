@@ -177,13 +177,14 @@ WITHOUT_TOTAL_PATTERN_SQL = (
     "WHERE NOT regexp_matches(coalesce(area, ''), '.TOTAL', 'i')"
 )
 
+# Predicates with literals typed as text: column, operator, literal.
 TYPED_PREDICATES = [
-    "cases == '3'",
-    "weight_kg >= '10.5'",
-    "loaded_at < '2021-01-01'",
-    "cases == 'abc'",
-    "cases != 'abc'",
-    "result > 'x'",
+    ("cases", "==", "3"),
+    ("weight_kg", ">=", "10.5"),
+    ("loaded_at", "<", "2021-01-01"),
+    ("cases", "==", "abc"),
+    ("cases", "!=", "abc"),
+    ("result", ">", "x"),
 ]
 
 

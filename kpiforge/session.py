@@ -8,7 +8,6 @@ when it runs in local mode; on a cluster the setting is required.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -91,13 +90,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return 200
 
 
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
-def env_path(name: str) -> str | None:
-    return os.environ.get(name)
-
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow input over the cluster before CPU-heavy per-row work.

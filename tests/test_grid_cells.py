@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from kpiforge.operators import aggregate, recover
+from kpiforge.operators import aggregate
 from kpiforge.plans import bulletin, grids
 from tests.grid_rules import blank, clean, number_like, recover_all
 
