@@ -122,3 +122,17 @@ def test_jobs_fail_instead_of_returning_partial_rows(spark):
     )
     with pytest.raises((CapturedException, PySparkException), match="year"):
         period_results(rows).collect()
+
+
+def test_describe_edge_columns(spark):
+    from kpiforge.operators.aggregate import describe
+
+    df = spark.createDataFrame(
+        [(1.0, None, 2.0), (None, None, 4.0), (float("nan"), None, 6.0), (None, None, 8.0)],
+        "one double, none double, four double",
+    )
+    out = {r.stat: r for r in describe(df, ["one", "none", "four"]).collect()}
+    assert sorted(out) == sorted(["max", "min", "mean", "std", "variance", "median", "q1", "q3", "iqr"])
+    assert out["max"].one == 1.0 and out["median"].one == 1.0 and out["std"].one is None and out["variance"].one is None
+    assert all(out[s].none is None for s in out)
+    assert (out["q1"].four, out["median"].four, out["q3"].four, out["iqr"].four) == (3.5, 5.0, 6.5, 3.0)
