@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiforge.llm import bpe, quality, secret_scan, token_lengths
+from kpiforge.llm import bpe, decontaminate, line_dedup, quality, secret_scan, token_lengths
 from kpiforge.session import spread
 from kpiforge.tables import read_table
 
@@ -20,6 +20,11 @@ def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents").select("doc_id", "text", *columns))
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in passages of benchmark items, and whether that contaminates it."""
+    return decontaminate.report(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number of ids, digest of the ids and digest of the decoded text of every document."""
     return bpe.digests(_documents(spark, folder), tokenizer_path())
@@ -38,3 +43,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents by encoded length, with the sums that answer totals for any context limit."""
     return token_lengths.length_histogram(_documents(spark, folder), tokenizer_path())
+
+
+def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line of the corpus, up to two edits."""
+    return line_dedup.report(_documents(spark, folder))
