@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiforge.llm import bpe, decontaminate, line_dedup, quality, secret_scan, token_lengths
+from kpiforge.llm import bpe, decontaminate, line_dedup, quality, repeats, secret_scan, token_lengths
 from kpiforge.session import spread
 from kpiforge.tables import read_table
 
@@ -48,3 +48,8 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document that repeat an earlier line of the corpus, up to two edits."""
     return line_dedup.report(_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, and what is left without passages of 20 words or more that stand earlier."""
+    return repeats.report(_documents(spark, folder))

@@ -70,11 +70,16 @@ class Texts:
         return np.repeat(np.arange(len(self)), np.diff(self.first))
 
 
+def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every run ``values[start:end]``; equal runs give equal hashes."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(values))[: len(values)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * _power(_INVERSE, len(values) + 1)[start])
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of every ``data[start:end]``; equal bytes give equal hashes in every process."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_VALUES if lower else _VALUES)[data] * _power(_BASE, len(data))[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power(_INVERSE, len(data) + 1)[start])
+    return range_hashes((_LOWER_VALUES if lower else _VALUES)[data], start, end)
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
