@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiforge.llm import bpe, decontaminate, line_dedup, quality, repeats, secret_scan, token_lengths
+from kpiforge.llm import bpe, decontaminate, line_dedup, near_duplicates, quality, repeats, secret_scan, token_lengths
 from kpiforge.session import spread
 from kpiforge.tables import read_table
 
@@ -53,3 +53,8 @@ def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, and what is left without passages of 20 words or more that stand earlier."""
     return repeats.report(_documents(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, by shingles of four words, and which document stays."""
+    return near_duplicates.near_duplicates(_documents(spark, folder), shingle=4)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiforge.llm import words
+from kpiforge.llm.packed import pack, unpack
 from kpiforge.session import run_dir
 
 WINDOW = 20
@@ -72,33 +73,12 @@ def _anchored(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """``id`` and the compressed text, for exchanges that move whole texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
-        for batch in batches:
-            raw = [(x.as_py() or "").encode() for x in batch.column(1)]
-            packed = [codec.compress(x, asbytes=True) for x in raw]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(packed, pa.binary()), pa.array(map(len, raw), pa.int64())], ["id", "packed", "size"]
-            )
-
-    return docs.mapInArrow(run, T.StructType([docs.schema["id"]]).add("packed", "binary").add("size", "long"))
-
-
-def _unpack(batch: pa.RecordBatch) -> Iterator[bytes]:
-    codec = pa.Codec("zstd")
-    for packed, size in zip(batch.column("packed"), batch.column("size").to_pylist()):
-        yield codec.decompress(packed.as_buffer(), size, asbytes=True)
-
-
 def _windows(stretches: DataFrame) -> DataFrame:
     """``window`` (hash), ``id`` and ``at`` of all windows of the stretches ``at`` and ``n`` list, from packed texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text in enumerate(_unpack(batch)):
+            for i, text in enumerate(unpack(batch)):
                 wanted = np.array([(x["at"], x["n"]) for x in batch.column("spans")[i].as_py()], np.int64)
                 (part,) = words.slices(pa.array([text], pa.large_binary()).view(pa.large_string()), len(text) + 1)
                 own = part.hashes()
@@ -136,7 +116,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     distinct = met.groupBy("anchor", "stretch").agg(F.min(F.struct("id", "at", "n")).alias("first"))
     several = distinct.groupBy("anchor").count().where("count > 1").select("anchor")
     open_ends = distinct.join(several, "anchor", "left_semi").select("first.*").groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
-    texts = _packed(docs)
+    texts = pack(docs)
     near = open_ends.withColumnRenamed("id", "other")
     windows = _windows(texts.join(near, F.col("id").eqNullSafe(F.col("other"))).drop("other"))
     parts = _later(windows, "window").select("id", F.col("at").alias("from"), (F.col("at") + WINDOW).alias("to"))
@@ -157,7 +137,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, spans in zip(_unpack(batch), batch.column("spans")):
+            for text, spans in zip(unpack(batch), batch.column("spans")):
                 found = text.split()
                 sizes.append(len(found))
                 stay = np.ones(len(found), bool)
@@ -170,7 +150,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 [id_col, "n_words", "n_removed", "kept"],
             )
 
-    joined = _packed(named).join(spans, F.col("id").eqNullSafe(F.col("other")), "left").drop("other")
+    joined = pack(named).join(spans, F.col("id").eqNullSafe(F.col("other")), "left").drop("other")
     schema = T.StructType([docs.schema[id_col]]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
     return joined.mapInArrow(run, schema)
 
