@@ -2,9 +2,11 @@
 
 Documents with equal sets are one class.  The first of each class walks down
 several independent trees: at every level it follows its minwise shingle, so two
-sets stay together with a probability equal to their similarity.  Nodes branch
-until they are small, and the documents of a small node are compared all with all by
-a sketch of their sets.  Promising pairs are then confirmed on the full sets.
+sets stay together with a probability equal to their similarity.  First, the
+documents of a node are held against one leader, which joins most of a large group
+without comparing its members with each other.  Nodes that still hold several groups
+branch until they are small, and there documents of different groups are compared all
+with all by a sketch of their sets.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ LEVELS = 3
 SMALL_NODE = 64
 BLOCK = 1024
 HASHES = 128
-#: By the sketch, a pair this similar is sure to be linked, and one below the other bound is not: four standard errors.
-SURE, POSSIBLE = 0.94, 0.65
+LEADERS = 3
+#: Three standard errors of a sketch below the similarity that links.
+POSSIBLE = 0.69
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 31, (HASHES, 2), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -82,57 +85,69 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, schema.add("keys", T.ArrayType(T.LongType())).add("sketch", "binary"))
 
 
-def _nodes(firsts: DataFrame, out: str) -> DataFrame:
-    """``node`` and ``id`` of the documents to compare all with all.
+def _tree_keys(firsts: DataFrame) -> DataFrame:
+    """``id`` and its node at every level, ``k0`` to the last, one row per tree."""
+    levels = [F.get("keys", F.col("tree") * LEVELS + k).alias(f"k{k}") for k in range(LEVELS)]
+    return firsts.select("id", "keys", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select("id", *levels)
+
+
+def _grouped(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``rows`` with the ``group`` that each id is in by the links found so far."""
+    if labels is None:
+        return rows.withColumn("group", F.col("id"))
+    return rows.join(labels, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+
+
+def _mixed(rows: DataFrame, key: str) -> DataFrame:
+    """Size of the nodes that hold several groups."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("count"), F.min("group").alias("low"), F.max("group").alias("high"))
+    return sizes.where("low < high").select(key, "count")
+
+
+def _led(rows: DataFrame, turn: int) -> DataFrame:
+    """Pairs of every document with the leader of its nodes, if that is in another group.
+
+    The first leader is the smallest id; later ones are picked by hash.
+    """
+    order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
+    lead = rows.groupBy("k0").agg(F.min(F.struct(order.alias("order"), F.col("id").alias("lead"), F.col("group").alias("led"))).alias("l"))
+    met = rows.join(lead.select("k0", "l.lead", "l.led"), "k0").where(F.col("group") != F.col("led"))
+    return met.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
+
+
+def _nodes(rows: DataFrame, out: str) -> DataFrame:
+    """``node``, ``id`` and ``group`` of the documents to compare all with all.
 
     Nodes that stay large to the last level are dealt out as pairs of blocks, so
     all their pairs still meet, in tasks of bounded size.
     """
-    spark = firsts.sparkSession
-    levels = [F.get("keys", F.col("tree") * LEVELS + k).alias(f"k{k}") for k in range(LEVELS)]
-    rows = firsts.select("id", "keys", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select("id", *levels)
+    spark = rows.sparkSession
     found = None
     for level in range(LEVELS):
         key, last = f"k{level}", level == LEVELS - 1
-        rows.groupBy(key).count().where("count > 1").write.parquet(f"{out}/sizes{level}")
+        _mixed(rows, key).write.parquet(f"{out}/sizes{level}")
         sizes = spark.read.parquet(f"{out}/sizes{level}")
-        ready = rows.join(sizes if last else sizes.where(F.col("count") <= SMALL_NODE), key).select(F.col(key).alias("node"), "id", "count")
+        small = sizes if last else sizes.where(F.col("count") <= SMALL_NODE)
+        ready = rows.join(small, key).select(F.col(key).alias("node"), "id", "group", "count")
         found = ready if found is None else found.unionByName(ready)
         rows = rows.join(sizes.where(F.col("count") > SMALL_NODE), key, "left_semi")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks)
-    dealt = found.select("id", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    return dealt.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id")
+    dealt = found.select("id", "group", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    return dealt.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id", "group")
 
 
-def _similar(sizes: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of one node to confirm, as positions in order of id.
-
-    Each document is paired with the first that is surely similar.  Clusters made so
-    meet again through every document's best possible partner in each other cluster.
-    """
-    n = len(sizes)
-    score = np.zeros((n, n), np.float32)
-    for i in range(1, n):
+def _similar(sizes: np.ndarray, sketches: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of one node, in different groups, that may be similar enough, as positions."""
+    for i in range(1, len(sizes)):
         fits = np.minimum(sizes[:i], sizes[i]) * 100 >= MIN_PERCENT * np.maximum(sizes[:i], sizes[i])
-        score[i, :i] = (sketches[:i] == sketches[i]).mean(axis=1) * fits
-    root = np.arange(n)
-    for i in range(1, n):
-        j = int(np.argmax(score[i, :i] >= SURE))
-        if score[i, j] >= SURE:
-            root[i] = root[j]
-            yield j, i
-    a, b = np.nonzero((score >= POSSIBLE) & (root[:, None] != root[None, :]))
-    order = np.argsort(-score[a, b], kind="stable")
-    met = set()
-    for i, j in zip(a[order].tolist(), b[order].tolist()):
-        if (i, root[j]) not in met:
-            met.add((i, root[j]))
+        near = np.flatnonzero(fits & (groups[:i] != groups[i]))
+        for j in near[(sketches[near] == sketches[i]).mean(axis=1) >= POSSIBLE].tolist() if len(near) else ():
             yield j, i
 
 
 def _candidates(members: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of similar documents from rows (node, id, n, sketch)."""
+    """Distinct pairs ``a``, ``b`` of similar documents from rows (node, id, group, n, sketch)."""
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -151,8 +166,9 @@ def _candidates(members: DataFrame) -> DataFrame:
                 continue
             node, sizes = batch.column("node").to_numpy(), batch.column("n").to_numpy()
             sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
+            groups = batch.column("group").dictionary_encode().indices.to_numpy()
             edges = np.concatenate([[0], np.flatnonzero(np.diff(node)) + 1, [len(node)]]).tolist()
-            pairs = [(x + i, x + j) for x, y in zip(edges, edges[1:]) if y - x > 1 for i, j in _similar(sizes[x:y], sketches[x:y])]
+            pairs = [(x + i, x + j) for x, y in zip(edges, edges[1:]) if y - x > 1 for i, j in _similar(sizes[x:y], sketches[x:y], groups[x:y])]
             ids = batch.column("id")
             a, b = (pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1))
             yield pa.RecordBatch.from_arrays([ids.take(a), ids.take(b)], ["a", "b"])
@@ -223,10 +239,21 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_
     sketches = spark.read.parquet(f"{out}/sketches")
     first = sketches.where("n > 0").groupBy("n", "digest").agg(F.min("id").alias("first"))
     one = sketches.where("n > 0").join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    members = _nodes(one, out).join(one.select("id", "n", "sketch"), "id")
-    _candidates(members).write.parquet(f"{out}/pairs")
-    links = _confirmed(spark.read.parquet(f"{out}/pairs"), named, shingle)
-    labels = components(links, out).withColumnRenamed("id", "first")
+    one = one.where(F.col("id").isNotNull())
+    rows, links, labels = _tree_keys(one), [], None
+
+    def confirm(pairs: DataFrame, name: str) -> DataFrame:
+        """Add the similar ones of some pairs to the links, and label the groups anew."""
+        pairs.write.parquet(f"{out}/{name}/pairs")
+        _confirmed(spark.read.parquet(f"{out}/{name}/pairs"), named, shingle).write.parquet(f"{out}/{name}/confirmed")
+        links.append(f"{out}/{name}/confirmed")
+        return components(spark.read.parquet(*links), f"{out}/{name}")
+
+    for turn in range(LEADERS):
+        grouped = _grouped(rows, labels)
+        labels = confirm(_led(grouped.join(_mixed(grouped, "k0"), "k0", "left_semi"), turn), f"leaders{turn}")
+    members = _nodes(_grouped(rows, labels), out).join(one.select("id", "n", "sketch"), "id")
+    labels = confirm(_candidates(members), "nodes").withColumnRenamed("id", "first")
     lead = F.coalesce("component", "first", "id")
     return (
         sketches.select("id", "n", "digest")
