@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiforge.llm import bpe, decontaminate, line_dedup, near_duplicates, quality, repeats, secret_scan, token_lengths
+from kpiforge.llm import (
+    bpe,
+    decontaminate,
+    kneser_ney,
+    line_dedup,
+    near_duplicates,
+    quality,
+    repeats,
+    secret_scan,
+    token_files,
+    token_lengths,
+)
 from kpiforge.session import spread
 from kpiforge.tables import read_table
 
@@ -58,3 +69,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, by shingles of four words, and which document stays."""
     return near_duplicates.near_duplicates(_documents(spark, folder), shingle=4)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a language model of four fifths of them."""
+    return kneser_ney.held_out_scores(_documents(spark, folder))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of every document's ids, read back from compressed token files."""
+    return token_files.stored_ids(_documents(spark, folder), tokenizer_path())

@@ -178,6 +178,18 @@ def _candidates(members: DataFrame) -> DataFrame:
     return sorted_nodes.mapInArrow(run, T.StructType().add("a", kind).add("b", kind)).distinct()
 
 
+def _possible(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` that may be similar enough by their sketches."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, HASHES) for k in ("sa", "sb"))
+            yield batch.select(["a", "b"]).filter(pa.array((x == y).mean(axis=1) >= POSSIBLE))
+
+    side = lambda k: firsts.select(F.col("id").alias(k), F.col("sketch").alias(f"s{k}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, pairs.schema)
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
@@ -251,7 +263,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_
 
     for turn in range(LEADERS):
         grouped = _grouped(rows, labels)
-        labels = confirm(_led(grouped.join(_mixed(grouped, "k0"), "k0", "left_semi"), turn), f"leaders{turn}")
+        pairs = _led(grouped.join(_mixed(grouped, "k0"), "k0", "left_semi"), turn)
+        labels = confirm(_possible(pairs, one), f"leaders{turn}")
     members = _nodes(_grouped(rows, labels), out).join(one.select("id", "n", "sketch"), "id")
     labels = confirm(_candidates(members), "nodes").withColumnRenamed("id", "first")
     lead = F.coalesce("component", "first", "id")
