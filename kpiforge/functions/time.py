@@ -12,14 +12,11 @@ PERIOD_FORMATS = ["yyyy", "yyyy-MM-dd", "dd/MM/yyyy", "yyyy-MM-dd HH:mm:ss"]
 # The same formats as patterns whose groups give year, month, day, hour, minute and second.
 PERIOD_PATTERNS = [
     (r"^(\d{4})$", (1, None, None, None, None, None)),
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", (1, 2, 3, None, None, None)),
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", (3, 2, 1, None, None, None)),
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$", (1, 2, 3, 4, 5, 6)),
+    (r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, None, None, None)),
+    (r"^(\d{2})/(\d{2})/(\d{4})$", (3, 2, 1, None, None, None)),
+    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
 ]
 
-# Display format of report issue times, 12-hour clock with AM or PM.
-REPORT_STAMP_FORMAT = "dd/MM/yyyy, hh:mm:ss a"
-
 EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
@@ -58,13 +55,16 @@ def parse_time(c: Column | str, name: str) -> Column:
     )
 
 
+def date_and_time(ts: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a timestamp without time zone, whatever the session's zone."""
+    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)
+
+
 def format_time(ts: Column | str, freq: Column | str) -> Column:
     """Write a timestamp in its series' style: year for yearly, date and time below a day."""
-    ts, freq = _col(ts), _col(freq)
+    text, freq = date_and_time(ts), _col(freq)
     return (
-        F.when(freq == "YE", F.date_format(ts, "yyyy"))
-        .when(freq.isin("T", "H"), F.date_format(ts, "yyyy-MM-dd HH:mm:ss"))
-        .otherwise(F.date_format(ts, "yyyy-MM-dd"))
+        F.when(freq == "YE", F.substring(text, 1, 4)).when(freq.isin("T", "H"), text).otherwise(F.substring(text, 1, 10))
     )
 
 
@@ -81,7 +81,12 @@ def report_timestamp(instant: Column | str, zone: Column | str, valid_zone: Colu
     """
     instant, zone = _col(instant), _col(zone)
     local = F.convert_timezone(F.lit("UTC"), zone, instant.cast("timestamp_ntz"))
+    text, hour = date_and_time(local), F.hour(local)
     return F.when(
         valid_zone,
-        F.concat(F.date_format(local, REPORT_STAMP_FORMAT), F.lit(" ("), zone, F.lit(")")),
+        F.format_string(
+            "%s/%s/%s, %02d%s %s (%s)",
+            F.substring(text, 9, 2), F.substring(text, 6, 2), F.substring(text, 1, 4),
+            (hour + 11) % 12 + 1, F.substring(text, 14, 6), F.when(hour < 12, "AM").otherwise("PM"), zone,
+        ),
     )

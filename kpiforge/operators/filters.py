@@ -145,14 +145,14 @@ def _column_kind(dtype: T.DataType) -> str:
 
 
 def typed_literal_predicate(df: DataFrame, column: str, op: str, text: str) -> Column:
-    """Predicate for a literal given as text, converted to a typed literal first.
+    """Predicate for a literal given as text, converted to a typed literal unless the column is text.
 
     A literal whose kind does not fit the column matches nothing with ``==`` or a
     range and everything with ``!=``, without an error.
     """
     require_columns(df, [column])
     dtype = df.schema[column].dataType
-    value = typed_literal(text)
+    value = text if _column_kind(dtype) == "text" else typed_literal(text)
     if op not in EQUALITY_OPERATORS + RANGE_OPERATORS:
         raise ValueError(f"unknown operator {op!r}")
     if _literal_kind(value) != _column_kind(dtype):

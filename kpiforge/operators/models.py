@@ -17,8 +17,8 @@ def graph_parts(models: DataFrame) -> DataFrame:
     pair = F.from_json(inner, "array<string>")
     return models.select(
         "model_id",
-        F.from_json(pair[0], "array<string>").alias("nodes"),
-        F.from_json(pair[1], EDGE_FIELDS).alias("edges"),
+        F.from_json(F.get(pair, 0), "array<string>").alias("nodes"),
+        F.from_json(F.get(pair, 1), EDGE_FIELDS).alias("edges"),
     ).where(F.col("nodes").isNotNull())
 
 

@@ -14,10 +14,12 @@ from collections.abc import Sequence
 from xml.sax.saxutils import escape
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kpiforge.functions.time import date_and_time
+
 from kpiforge.operators.ordering import positions_within
 
 # Data rows per workbook: a sheet holds 1,048,576 rows and one is the header.
@@ -26,10 +28,10 @@ SHEET_NAME = "Datos"
 WRITE_CHUNK = 20_000
 
 
-def column_json(df: DataFrame, key: str, order: str, time_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+def column_json(df: DataFrame, key: str, order: str) -> DataFrame:
     """One JSON object per ``key``: every other column mapped to its values in ``order``.
 
-    NaN and null become JSON null; timestamps are written with ``time_format``.
+    NaN and null become JSON null; timestamps are written as ``yyyy-MM-dd HH:mm:ss``.
     The object of one key is one value, so it is built in the task that holds that key.
     """
     cols = [c for c in df.columns if c != key]
@@ -41,7 +43,7 @@ def column_json(df: DataFrame, key: str, order: str, time_format: str = "yyyy-MM
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(~F.isnan(c), c)
         elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            c = F.date_format(c, time_format)
+            c = date_and_time(c)
         prepared.append(c.alias(f.name))
     rows = df.select(F.col(key), F.col(order).alias("_order"), F.struct(*prepared).alias("_row"))
     grouped = rows.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_order", "_row"))).alias("_rows"))
@@ -137,13 +139,21 @@ def workbook_bytes(header: Sequence[str], rows: Sequence[Sequence]) -> bytes:
 def _write_bytes(path: str, data: bytes) -> None:
     from pyarrow import fs
 
-    filesystem, inner = fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+    filesystem, inner = fs.FileSystem.from_uri(path)
     parent = inner.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     with filesystem.open_output_stream(inner) as out:
         out.write(data)
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme and host that Spark resolves it to, as a URI with slashes."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    full = path.getFileSystem(conf).makeQualified(path).toString()
+    return full.replace("file:/", "file:///", 1) if not full.startswith("file://") else full
+
+
 def export_workbooks(df: DataFrame, key: str, order: str, out_dir: str) -> DataFrame:
     """Write each ``key``'s rows, all columns, in ``order``, as workbooks of at most 1,048,575 data rows.
 
@@ -156,7 +166,7 @@ def export_workbooks(df: DataFrame, key: str, order: str, out_dir: str) -> DataF
     header = list(df.columns)
     numbered = positions_within(df, [key], [order], name="_pos")
     parts = numbered.withColumn("_part", F.floor(F.col("_pos") / F.lit(MAX_SHEET_ROWS)).cast("int"))
-    base = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
+    base = f"{_qualified(df.sparkSession, out_dir).rstrip('/')}/run-{uuid.uuid4().hex}"
     key_type = df.schema[key].dataType.simpleString()
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -167,7 +177,7 @@ def export_workbooks(df: DataFrame, key: str, order: str, out_dir: str) -> DataF
         rows = [[_plain(v) for v in r] for r in values.itertuples(index=False, name=None)]
         path = f"{base}/{key}={k}/part-{part:05d}.xlsx"
         _write_bytes(path, workbook_bytes(header, rows))
-        return pd.DataFrame({key: [k], "part": [part], "n_rows": [len(rows)], "path": [path]})
+        return pd.DataFrame({key: [k], "part": [part], "n_rows": [len(rows)], "path": [path.removeprefix("file://")]})
 
     return parts.groupBy(key, "_part").applyInPandas(
         write, f"{key} {key_type}, part int, n_rows long, path string"

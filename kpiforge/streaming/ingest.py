@@ -19,7 +19,7 @@ DOC_FILES_SCHEMA = (
 )
 
 
-def document_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
+def document_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 100) -> DataFrame:
     """Document rows from Parquet files appearing in ``folder``."""
     return (
         spark.readStream.schema(DOC_FILES_SCHEMA)
@@ -31,7 +31,7 @@ def document_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet"
 
 def start_ingestion(
     spark: SparkSession, folder: str, out: str, checkpoint: str, pattern: str = "*.parquet",
-    available_now: bool = True, files_per_batch: int = 1,
+    available_now: bool = True, files_per_batch: int = 100,
 ) -> StreamingQuery:
     """Start the ingestion stream; with ``available_now`` it stops once every present file is done."""
     outcomes = documents.ingest_documents(document_stream(spark, folder, pattern, files_per_batch))
