@@ -24,15 +24,25 @@ def mounted(folder: str) -> str:
     return parts.path
 
 
-def write_arrays(table: DataFrame, folder: str) -> None:
-    """Write a table of distinct keys (first column, long) and counts (the others) sorted by key, one pair of files per range.
+def summed_by_range(rows: DataFrame) -> DataFrame:
+    """The sums of ``c`` per ``key`` with each range of keys in one partition; one exchange serves both."""
+    return rows.repartitionByRange("key").groupBy("key").agg({"c": "sum"}).toDF("key", "c")
 
-    A task that runs again writes the same files under the same names.
+
+def with_arrays(table: DataFrame, folder: str) -> DataFrame:
+    """``table``, which also goes into ``folder`` as arrays, one pair of files per partition, when it is computed.
+
+    Its first column holds distinct keys (long), the others counts, and each range of
+    keys lies in one partition.  A task that runs again writes the same files under
+    the same names.
     """
     key = table.columns[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b for b in batches if len(b)]
+        parts = []
+        for batch in batches:
+            yield batch
+            parts += [batch] if len(batch) else []
         if parts:
             keys = np.concatenate([b.column(0).to_numpy() for b in parts])
             values = np.concatenate([np.stack([c.to_numpy() for c in b.columns[1:]], axis=1) for b in parts])
@@ -43,13 +53,12 @@ def write_arrays(table: DataFrame, folder: str) -> None:
                 with open(fresh, "wb") as file:
                     np.save(file, array)
                 os.replace(fresh, f"{name}.{kind}.npy")
-        yield pa.RecordBatch.from_arrays([pa.array([len(parts)], pa.int64())], ["n"])
 
-    table.repartitionByRange(key).sortWithinPartitions(key).mapInArrow(run, "n long").agg({"n": "sum"}).collect()
+    return table.sortWithinPartitions(key).mapInArrow(run, table.schema)
 
 
 class HashArrays:
-    """The counts of keys written by ``write_arrays``; nothing is read before it is asked for."""
+    """The counts of keys written by ``with_arrays``; nothing is read before it is asked for."""
 
     def __init__(self, folder: str, width: int) -> None:
         names = sorted(x for x in os.listdir(folder) if x.endswith(".keys.npy")) if os.path.isdir(folder) else []

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiforge.llm import words
-from kpiforge.llm.hash_arrays import HashArrays, mounted, write_arrays
+from kpiforge.llm.hash_arrays import HashArrays, mounted, summed_by_range, with_arrays
 from kpiforge.session import run_dir
 
 END, START = np.uint64(0x5EED_0000_0000_0001), np.uint64(0x57A7_0000_0000_0002)
@@ -42,7 +42,7 @@ def _pairs(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 
 def _counted(texts: DataFrame, pairs: bool) -> DataFrame:
-    """``key`` and ``c``: how often every token, or every pair of tokens, occurs."""
+    """``key`` and ``c``: how often every token, or every pair of tokens, occurs in some part of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,7 +51,7 @@ def _counted(texts: DataFrame, pairs: bool) -> DataFrame:
                 keys, counts = np.unique(_pairs(tokens, before) if pairs else tokens.view(np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "c"])
 
-    return texts.mapInArrow(run, "key long, c long").groupBy("key").agg(F.sum("c").alias("c"))
+    return texts.mapInArrow(run, "key long, c long")
 
 
 def _discounts(table: DataFrame, count: str) -> tuple[float, float, float]:
@@ -87,17 +87,17 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
     out = run_dir(spark, "kneser_ney")
     folder = mounted(out)
 
-    _counted(texts, False).write.parquet(f"{out}/tokens")
-    tokens = spark.read.parquet(f"{out}/tokens")
-    _counted(texts, True).write.parquet(f"{out}/pairs")
-    pairs = spark.read.parquet(f"{out}/pairs")
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        with_arrays(table, f"{folder}/{name}_arrays").write.parquet(f"{out}/{name}", compression="zstd")
+        return spark.read.parquet(f"{out}/{name}")
+
+    tokens = stored(summed_by_range(_counted(texts, False)), "token")
+    pairs = stored(summed_by_range(_counted(texts, True)), "pair")
     # How a word continues others, and how often each word is continued.
     followed = pairs.groupBy(F.shiftright("key", 32).alias("key")).agg(F.sum("c").alias("c"), *_by_count("c"))
     follows = pairs.groupBy(F.col("key").bitwiseAND(0xFFFFFFFF).alias("key")).agg(F.count("*").alias("c"))
-    write_arrays(tokens, f"{folder}/token_arrays")
-    write_arrays(pairs, f"{folder}/pair_arrays")
-    write_arrays(followed, f"{folder}/followed_arrays")
-    write_arrays(follows, f"{folder}/follows_arrays")
+    stored(followed.repartitionByRange("key"), "followed")
+    follows = stored(follows.repartitionByRange("key"), "follows")
 
     n_tokens, n_words = tokens.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     word_discounts = _discounts(follows, "c")
