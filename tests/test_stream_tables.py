@@ -15,7 +15,8 @@ def test_single_file_then_folder_table(spark, odd_dir, tmp_path):
     single = tmp_path / "single"
     single.mkdir()
     half = rows.where("row_idx % 2 = 0")
-    half.toPandas().to_parquet(single / "bulletin_rows.parquet", coerce_timestamps="us")
+    half.coalesce(1).write.parquet(str(tmp_path / "half"))
+    shutil.copyfile(next((tmp_path / "half").glob("part-*")), single / "bulletin_rows.parquet")
     assert streams.upserted_bulletins(spark, str(single)).count() == half.select("doc_id", "row_idx").distinct().count()
     shutil.copyfile(os.path.join(odd_dir, "bulletin_rows.parquet"), single / "bulletin_rows.parquet")
     assert streams.upserted_bulletins(spark, str(single)).count() == keys
