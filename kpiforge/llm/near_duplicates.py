@@ -30,7 +30,8 @@ LEVELS = 3
 SMALL_NODE = 64
 BLOCK = 1024
 HASHES = 128
-LEADERS = 3
+#: The leaders of a node that are tried together: the smallest id first, then two picked by hash.
+LEADERS = ((0,), (1, 2))
 #: Three standard errors of a sketch below the similarity that links.
 POSSIBLE = 0.69
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 31, (HASHES, 2), np.uint32) * np.uint32(2) + np.uint32(1)
@@ -261,10 +262,13 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_
         links.append(f"{out}/{name}/confirmed")
         return components(spark.read.parquet(*links), f"{out}/{name}")
 
-    for turn in range(LEADERS):
+    for turns in LEADERS:
         grouped = _grouped(rows, labels)
-        pairs = _led(grouped.join(_mixed(grouped, "k0"), "k0", "left_semi"), turn)
-        labels = confirm(_possible(pairs, one), f"leaders{turn}")
+        mixed = grouped.join(_mixed(grouped, "k0"), "k0", "left_semi")
+        pairs = _led(mixed, turns[0])
+        for turn in turns[1:]:
+            pairs = pairs.union(_led(mixed, turn)).distinct()
+        labels = confirm(_possible(pairs, one), f"leaders{turns[0]}")
     members = _nodes(_grouped(rows, labels), out).join(one.select("id", "n", "sketch"), "id")
     labels = confirm(_candidates(members), "nodes").withColumnRenamed("id", "first")
     lead = F.coalesce("component", "first", "id")
