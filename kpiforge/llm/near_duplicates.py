@@ -191,25 +191,41 @@ def _possible(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, pairs.schema)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _sets(texts: Iterator[bytes], size: int) -> Iterator[np.ndarray]:
+    """The shingle set of every text, computed for about a megabyte of them at a time."""
 
-    def full(text: bytes) -> np.ndarray:
-        (part,) = words.slices(pa.array([text], pa.large_binary()).view(pa.large_string()), len(text) + 1)
-        return np.unique(shingles(part, size)[0])
+    def ready(held: list[bytes]) -> Iterator[np.ndarray]:
+        for part in words.slices(pa.array(held, pa.large_binary()).view(pa.large_string())):
+            values, first = shingles(part, size)
+            yield from (np.unique(values[a:b]) for a, b in zip(first, first[1:]))
+
+    held, length = [], 0
+    for text in texts:
+        held.append(text)
+        length += len(text)
+        if length >= words.SLICE_BYTES:
+            yield from ready(held)
+            held, length = [], 0
+    yield from ready(held)
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The pairs whose full sets are similar enough; ``texts`` are packed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [pa.RecordBatch.from_arrays([batch.column(f"p{k}"), batch.column(f"s{k}")], ["packed", "size"]) for k in "ab"]
             keep = []
-            for x, y in zip(*map(unpack, sides)):
-                x, y = full(x), full(y)
+            for x, y in zip(*(_sets(unpack(side), size) for side in sides)):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= MIN_PERCENT * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = pack(docs)
-    side = lambda k: texts.select(F.col("id").alias(k), F.col("packed").alias(f"p{k}"), F.col("size").alias(f"s{k}"))
+    def side(k: str) -> DataFrame:
+        # Texts outside the pairs would be shuffled for nothing.
+        named = texts.select(F.col("id").alias(k), F.col("packed").alias(f"p{k}"), F.col("size").alias(f"s{k}"))
+        return named.join(pairs.select(k).distinct(), k, "left_semi")
+
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, pairs.schema)
 
 
@@ -250,6 +266,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_
     out = run_dir(spark, "near_duplicates")
     _sketches(named, shingle).write.parquet(f"{out}/sketches")
     sketches = spark.read.parquet(f"{out}/sketches")
+    pack(named).write.parquet(f"{out}/texts")
+    texts = spark.read.parquet(f"{out}/texts")
     first = sketches.where("n > 0").groupBy("n", "digest").agg(F.min("id").alias("first"))
     one = sketches.where("n > 0").join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
     one = one.where(F.col("id").isNotNull())
@@ -258,7 +276,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_
     def confirm(pairs: DataFrame, name: str) -> DataFrame:
         """Add the similar ones of some pairs to the links, and label the groups anew."""
         pairs.write.parquet(f"{out}/{name}/pairs")
-        _confirmed(spark.read.parquet(f"{out}/{name}/pairs"), named, shingle).write.parquet(f"{out}/{name}/confirmed")
+        _confirmed(spark.read.parquet(f"{out}/{name}/pairs"), texts, shingle).write.parquet(f"{out}/{name}/confirmed")
         links.append(f"{out}/{name}/confirmed")
         return components(spark.read.parquet(*links), f"{out}/{name}")
 
