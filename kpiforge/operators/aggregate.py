@@ -28,9 +28,6 @@ OPERATION_SUFFIX = {
 }
 NUMERIC_OPERATIONS = ("sum", "mean", "min", "max")
 
-# Categories above this many distinct values are refused by count_categories.
-MAX_CATEGORIES = 1000
-
 # Statistics of describe, in output order.
 DESCRIBE_STATS = ["max", "min", "mean", "std", "variance", "median", "q1", "q3", "iqr"]
 
@@ -95,14 +92,13 @@ def group_by(
 
 
 def _category_counts(df: DataFrame, column: str, taken: set[str]) -> list[tuple[Column, str]]:
+    """One count per value; the values name output columns, so the driver has to know them."""
     require_columns(df, [column])
     values = [
         r[0]
         for r in df.select(col(column).cast("string")).where(col(column).isNotNull())
-        .distinct().limit(MAX_CATEGORIES + 1).collect()
+        .distinct().collect()
     ]
-    if len(values) > MAX_CATEGORIES:
-        raise ValueError(f"column {column!r} has more than {MAX_CATEGORIES} categories")
     out = []
     for v in sorted(values):
         name = v if v not in taken else f"{column}_{v}"

@@ -1,7 +1,7 @@
 """Classification of cases: encoding, a seeded hold-out split, four MLlib models and their scores.
 
-Training is distributed by MLlib; encoding levels and class labels are the only
-metadata brought to the driver, and their count is checked.
+Training is distributed by MLlib; levels and class labels are tables that rows are
+joined with, so their number has no limit.
 """
 
 from __future__ import annotations
@@ -23,48 +23,42 @@ from pyspark.sql import functions as F
 from kpiforge.operators.filters import col, require_columns
 from kpiforge.operators.ordering import global_rank
 
-MAX_LEVELS = 10000
 ROWS_PER_PARTITION = 100_000
 SPLIT_SEED = 42
 TEST_SHARE = 0.3
 SPLIT_BUCKETS = 10000
 
 
-def category_levels(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[list[str], bool]]:
-    """Sorted distinct values (code point order) of each text column, and whether nulls occur.
+def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct values of the text columns: ``column`` (its position), ``value`` and ``slot`` from 0.
 
-    Distinct values are found by a distributed aggregation and at most
-    MAX_LEVELS + 1 of them reach the driver, so an unexpectedly wide column is
-    refused before it is gathered.
+    Slots follow the order of the columns, then code points, with a null level last.
     """
     require_columns(df, list(columns))
-    out = {}
-    for c in columns:
-        values = [r[0] for r in df.select(col(c).alias("v")).distinct().limit(MAX_LEVELS + 2).collect()]
-        has_null = any(v is None for v in values)
-        levels = sorted(v for v in values if v is not None)
-        if len(levels) > MAX_LEVELS:
-            raise ValueError(f"column {c!r} has more than {MAX_LEVELS} levels")
-        out[c] = (levels, has_null)
-    return out
-
-
-def feature_array(levels: dict[str, tuple[list[str], bool]], numeric: Sequence[str]) -> Column:
-    """One slot per level of every text column (a null level last), then the numbers unscaled."""
-    slots: list[Column] = []
-    for c, (values, has_null) in levels.items():
-        for v in values:
-            slots.append(F.coalesce((col(c) == F.lit(v)).cast("double"), F.lit(0.0)))
-        if has_null:
-            slots.append(col(c).isNull().cast("double"))
-    slots.extend(col(c).cast("double") for c in numeric)
-    return F.array(*slots)
+    pairs = F.array(*[F.struct(F.lit(i).alias("column"), col(c).cast("string").alias("value")) for i, c in enumerate(columns)])
+    values = df.select(F.inline(pairs)).distinct()
+    ranked = global_rank(values, [F.col("column"), F.col("value").asc_nulls_last()], name="_r")
+    return ranked.select("column", "value", (F.col("_r") - 1).cast("int").alias("slot"))
+
+
+def with_features(df: DataFrame, text: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """``df`` with ``features``: one slot per level of every text column, then the numbers unscaled."""
+    levels = category_levels(df, text)
+    width = levels.count()
+    rows, parts, end = df, [], F.lit(0)
+    for i, c in enumerate(text):
+        name = f"_slot{i}"
+        own = levels.where(F.col("column") == i).select(F.col("value").alias(f"_value{i}"), F.col("slot").alias(name))
+        rows = rows.join(own, col(c).cast("string").eqNullSafe(F.col(f"_value{i}"))).drop(f"_value{i}")
+        parts += [F.array_repeat(F.lit(0.0), F.col(name) - end), F.array(F.lit(1.0))]
+        end = F.col(name) + 1
+    parts += [F.array_repeat(F.lit(0.0), F.lit(width) - end), F.array(*[col(c).cast("double") for c in numeric])]
+    return rows.select(*[col(c) for c in df.columns], F.concat(*parts).alias("features"))
 
 
 def encode_features(df: DataFrame, key: str, text: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """(key, features array<double>) with levels fixed over all rows before any split."""
-    levels = category_levels(df, text)
-    return df.select(col(key).alias(key), feature_array(levels, numeric).alias("features"))
+    return with_features(df, text, numeric).select(col(key).alias(key), "features")
 
 
 def encode_labels(df: DataFrame, label: str) -> DataFrame:
@@ -96,7 +90,7 @@ def make_model(kind: str, n_train: int, seed: int = SPLIT_SEED):
         )
     if kind == "forest":
         return RandomForestClassifier(
-            numTrees=100, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=20, maxBins=64,
+            numTrees=100, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=30, maxBins=64,
             bootstrap=True, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
         )
     if kind == "logistic":
@@ -105,7 +99,7 @@ def make_model(kind: str, n_train: int, seed: int = SPLIT_SEED):
         )
     if kind == "svm":
         # One binary machine per class, trained side by side; each pass over the data is one Spark job.
-        svc = LinearSVC(regParam=reg, standardization=True, maxIter=100, tol=1e-6)
+        svc = LinearSVC(regParam=reg, standardization=True, maxIter=1000, tol=1e-6)
         return OneVsRest(classifier=svc, parallelism=4)
     raise ValueError(f"unknown model {kind!r}")
 
@@ -114,13 +108,11 @@ def training_partitions(spark, n_rows: int, kind: str) -> int:
     """Partitions for a fit.
 
     Each optimiser iteration (logistic, SVM) is a Spark job with little work per
-    row, so those fits get one partition per ROWS_PER_PARTITION rows, at most
-    one per core.  Growing many trees is compute-bound, so forests use every core.
+    row, so those fits get one partition per ROWS_PER_PARTITION rows.  Growing many
+    trees is compute-bound, so forests use every core at least.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if kind == "forest":
-        return cores
-    return max(1, min(cores, -(-n_rows // ROWS_PER_PARTITION)))
+    least = spark.sparkContext.defaultParallelism if kind == "forest" else 1
+    return max(least, -(-n_rows // ROWS_PER_PARTITION))
 
 
 def fit_and_predict(data: DataFrame, kind: str) -> DataFrame:

@@ -20,6 +20,7 @@ from kpiforge.plans.sqlparts import (
     numeric_text_sql,
     to_number_sql,
 )
+from kpiforge.session import folder_tag, run_dir
 from kpiforge.tables import read_table
 
 BULLETIN_COLUMNS = (
@@ -408,12 +409,16 @@ BALANCE_LINE_SQL = (
 )
 
 
-def arrivals_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.bar_series(bulletin(spark, folder), ["doc_id", "row_idx"], "area", "arrivals_text")
+def write_bars(rows: DataFrame, out: str) -> DataFrame:
+    """Arrivals bars of every row; the lowest and highest bar per area are written to ``out``/extent."""
+    bars = charts.bar_series(rows, ["doc_id", "row_idx"], "area", "arrivals_text")
+    charts.bar_extent(bars).write.parquet(f"{out}/extent")
+    return bars
 
 
-def arrivals_bar_extent(spark: SparkSession, folder: str) -> DataFrame:
-    return charts.bar_extent(arrivals_bars(spark, folder))
+def arrivals_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Bar data of arrivals by area, one bar per row; their visible extent goes to a new run folder."""
+    return write_bars(bulletin(spark, folder), run_dir(spark, f"arrivals_bars/{folder_tag(folder)}"))
 
 
 ARRIVALS_BARS_SQL = (

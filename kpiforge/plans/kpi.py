@@ -20,6 +20,7 @@ from kpiforge.operators.ordering import global_rank
 from kpiforge.operators.series import forecast_linear
 from kpiforge.plans.bulletin import bulletin
 from kpiforge.plans.sqlparts import extract_number_sql, no_nan_sql
+from kpiforge.session import folder_tag, run_dir
 
 # Area label of grand-total rows, matched exactly.
 GRAND_TOTAL = ".TOTAL"
@@ -47,13 +48,24 @@ def category_share(rows: DataFrame) -> CategoryShare:
     ).withColumn("rank", F.col("rank").cast("int"))
     table = ranked.select("area", "cases_sum", "weight_kg_sum", "share_pct", "rank")
     bars = table.select("rank", F.col("area").alias("x"), F.col("weight_kg_sum").alias("height"))
-    pie = charts.pie_shares(sums, "area", "weight_kg_sum")
+    pie = charts.pie_shares(table, "area", "weight_kg_sum")
     return CategoryShare(table, bars, pie)
 
 
+def write_category_share(rows: DataFrame, out: str) -> DataFrame:
+    """Write the KPI's ``table``, ``bars`` in rank order and ``pie`` under ``out``; returns the table."""
+    share = category_share(rows)
+    for name, part in (("table", share.table), ("bars", share.bars.orderBy("rank")), ("pie", share.pie)):
+        part.write.parquet(f"{out}/{name}")
+    return rows.sparkSession.read.parquet(f"{out}/table")
+
+
 def kpi_category_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Share of total weight per area, ranked ascending, after grand totals and empty weights go."""
-    return category_share(bulletin(spark, folder)).table
+    """Share of total weight per area, ranked ascending, after grand totals and empty weights go.
+
+    The chart data are written beside the table in a new run folder.
+    """
+    return write_category_share(bulletin(spark, folder), run_dir(spark, f"category_share/{folder_tag(folder)}"))
 
 
 KPI_CATEGORY_SHARE_SQL = (
@@ -108,9 +120,20 @@ def trend(rows: DataFrame) -> Trend:
     return Trend(rows)
 
 
+def write_trend(rows: DataFrame, out: str) -> DataFrame:
+    """Write the KPI's ``description`` and ``balance_line`` under ``out``; returns the forecast."""
+    result = trend(rows)
+    result.description.write.parquet(f"{out}/description")
+    result.balance_line.write.parquet(f"{out}/balance_line")
+    return result.forecast
+
+
 def kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Linear forecast of departures on arrivals per area, 200 points up to 10 past the last arrival."""
-    return trend(bulletin(spark, folder)).forecast
+    """Linear forecast of departures on arrivals per area, 200 points up to 10 past the last arrival.
+
+    The description of both measures and the balance by year are written to a new run folder.
+    """
+    return write_trend(bulletin(spark, folder), run_dir(spark, f"trend/{folder_tag(folder)}"))
 
 
 def kpi_trend_overlay(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,3 +53,21 @@ def test_job_matches_sql(spark, mid_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_kpi_jobs_write_their_chart_data(spark, mid_dir, tmp_path):
+    rows, read = bulletin.bulletin(spark, mid_dir), lambda name: spark.read.parquet(str(tmp_path / name))
+    table = {r.area: r for r in kpi.write_category_share(rows, str(tmp_path / "share")).collect()}
+    bars = {r.x: (r["rank"], r.height) for r in read("share/bars").collect()}
+    assert bars == {a: (r["rank"], r.weight_kg_sum) for a, r in table.items()}
+    assert read("share/pie").count() == len(table)
+
+    kpi.write_trend(rows, str(tmp_path / "trend"))
+    assert read("trend/description").count() == 9
+    assert read("trend/balance_line").count() == rows.count()
+
+    heights = {}
+    for r in bulletin.write_bars(rows, str(tmp_path / "bars")).collect():
+        heights.setdefault(r.x, []).append(r.height)
+    known = {x: [h for h in hs if h is not None] or [None] for x, hs in heights.items()}
+    assert {r.x: (r.low, r.high) for r in read("bars/extent").collect()} == {x: (min(h), max(h)) for x, h in known.items()}

@@ -43,8 +43,7 @@ def test_scores_of_worked_example(spark):
 def test_features_one_slot_per_level(spark, mid_dir):
     feats = cases.case_features(spark, mid_dir)
     rows = cases.model_rows(spark, mid_dir)
-    levels = classify.category_levels(rows, cases.TEXT_FEATURES)
-    width = sum(len(v) + int(n) for v, n in levels.values()) + len(cases.NUMERIC_FEATURES)
+    width = sum(rows.select(c).distinct().count() for c in cases.TEXT_FEATURES) + len(cases.NUMERIC_FEATURES)
     sizes = {r[0] for r in feats.select(F.size("features")).distinct().collect()}
     assert sizes == {width}
     assert feats.count() == rows.count()
@@ -53,6 +52,31 @@ def test_features_one_slot_per_level(spark, mid_dir):
     assert {r[0] for r in sums} == {3.0}
 
 
+def test_feature_slots_follow_columns_and_code_points(spark):
+    rows = spark.createDataFrame([(1, "b", "x", 5), (2, None, "x", 6), (3, "B", None, 7)], "id int, p string, q string, n int")
+    got = {r.id: r.features for r in classify.encode_features(rows, "id", ["p", "q"], ["n"]).collect()}
+    assert got == {1: [0, 1, 0, 1, 0, 5], 2: [0, 0, 1, 1, 0, 6], 3: [1, 0, 0, 0, 1, 7]}
+
+
+def test_columns_with_many_levels(spark):
+    rows = spark.range(10_050).select("id", F.format_string("%05d", "id").alias("p"))
+    wide = classify.encode_features(rows, "id", ["p"], ["id"]).where("id in (0, 10049)")
+    got = {r.id: (r.n, r.at) for r in wide.select("id", F.size("features").alias("n"), F.array_position("features", 1.0).alias("at")).collect()}
+    assert got == {0: (10_051, 1), 10_049: (10_051, 10_050)}
+
+
+def test_evaluation_writes_its_tables(spark, mid_dir, tmp_path):
+    out = str(tmp_path / "tree")
+    scores = {r.metric: r.value for r in cases.write_evaluation(cases.cases(spark, mid_dir), "tree", out).collect()}
+    read = lambda name: spark.read.parquet(f"{out}/{name}")
+    held_out = cases.model_rows(spark, mid_dir).where(classify.split_flag("case_id")).count()
+    confusion = read("confusion")
+    right = confusion.where("actual = predicted").agg(F.sum("n")).first()[0]
+    assert confusion.agg(F.sum("n")).first()[0] == held_out == read("report").agg(F.sum("support")).first()[0]
+    assert scores["accuracy"] == pytest.approx(100.0 * right / held_out)
+    assert {r.metric: r.value for r in read("summary").collect()}["accuracy"] == pytest.approx(scores["accuracy"])
+
+
 def test_split_is_stable_and_near_thirty_percent(spark, mid_dir):
     a = cases.case_split(spark, mid_dir)
     b = cases.case_split(spark, mid_dir).repartition(5)
