@@ -3,7 +3,7 @@
 Documents with equal sets are one class.  The first of each class walks down
 several independent trees: at every level it follows its minwise shingle, so two
 sets stay together with a probability equal to their similarity.  First, the
-documents of a node are held against one leader, which joins most of a large group
+documents of a node are held against a few leaders, which joins most of a large group
 without comparing its members with each other.  Nodes that still hold several groups
 branch until they are small, and there documents of different groups are compared all
 with all by a sketch of their sets.  Every link is confirmed on the full sets.
@@ -30,8 +30,8 @@ LEVELS = 3
 SMALL_NODE = 64
 BLOCK = 1024
 HASHES = 128
-#: The leaders of a node that are tried together: the smallest id first, then two picked by hash.
-LEADERS = ((0,), (1, 2))
+#: Leaders of a first-level node: the smallest id, and others picked by hash.
+LEADERS = 3
 #: Three standard errors of a sketch below the similarity that links.
 POSSIBLE = 0.69
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 31, (HASHES, 2), np.uint32) * np.uint32(2) + np.uint32(1)
@@ -92,49 +92,43 @@ def _tree_keys(firsts: DataFrame) -> DataFrame:
     return firsts.select("id", "keys", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select("id", *levels)
 
 
-def _grouped(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """``rows`` with the ``group`` that each id is in by the links found so far."""
-    if labels is None:
-        return rows.withColumn("group", F.col("id"))
-    return rows.join(labels, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+def _led(rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of first-level nodes with several documents, and the pairs of their documents with their leaders."""
+    lead = lambda turn: F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("lead"))).alias(f"l{turn}")
+    nodes = rows.groupBy("k0").agg(F.min("id").alias("low"), F.max("id").alias("high"), *[lead(t) for t in range(1, LEADERS)])
+    leads = F.array("low", *[f"l{t}.lead" for t in range(1, LEADERS)]).alias("leads")
+    rows.join(nodes.where("low < high").select("k0", leads), "k0").write.parquet(path)
+    shared = rows.sparkSession.read.parquet(path)
+    met = shared.select("id", F.explode("leads").alias("lead")).where("id != lead")
+    return shared.drop("leads"), met.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
 
 
-def _mixed(rows: DataFrame, key: str) -> DataFrame:
-    """Size of the nodes that hold several groups."""
-    sizes = rows.groupBy(key).agg(F.count("*").alias("count"), F.min("group").alias("low"), F.max("group").alias("high"))
-    return sizes.where("low < high").select(key, "count")
+def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with a ``group`` per id, the smallest id within two links; ids of one group are connected."""
+    near = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("near"))
+    labels = near.join(near.select(F.col("id").alias("near"), F.col("near").alias("next")), "near", "left")
+    return rows.join(labels, "id", "left").withColumn("group", F.coalesce("next", "near", "id")).drop("near", "next")
 
 
-def _led(rows: DataFrame, turn: int) -> DataFrame:
-    """Pairs of every document with the leader of its nodes, if that is in another group.
-
-    The first leader is the smallest id; later ones are picked by hash.
-    """
-    order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-    lead = rows.groupBy("k0").agg(F.min(F.struct(order.alias("order"), F.col("id").alias("lead"), F.col("group").alias("led"))).alias("l"))
-    met = rows.join(lead.select("k0", "l.lead", "l.led"), "k0").where(F.col("group") != F.col("led"))
-    return met.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
-
-
-def _nodes(rows: DataFrame, out: str) -> DataFrame:
+def _nodes(rows: DataFrame, path: str) -> DataFrame:
     """``node``, ``id`` and ``group`` of the documents to compare all with all.
 
-    Nodes that stay large to the last level are dealt out as pairs of blocks, so
+    A node that holds several groups is taken once it is small, and its branches are
+    not.  Nodes that stay large to the last level are dealt out as pairs of blocks, so
     all their pairs still meet, in tasks of bounded size.
     """
-    spark = rows.sparkSession
-    found = None
-    for level in range(LEVELS):
-        key, last = f"k{level}", level == LEVELS - 1
-        _mixed(rows, key).write.parquet(f"{out}/sizes{level}")
-        sizes = spark.read.parquet(f"{out}/sizes{level}")
-        small = sizes if last else sizes.where(F.col("count") <= SMALL_NODE)
-        ready = rows.join(small, key).select(F.col(key).alias("node"), "id", "group", "count")
-        found = ready if found is None else found.unionByName(ready)
-        rows = rows.join(sizes.where(F.col("count") > SMALL_NODE), key, "left_semi")
+    above = lambda k: F.col(f"k{k - 1}") if k else F.lit(None).cast("long")
+    places = [F.struct(F.lit(k).alias("level"), F.col(f"k{k}").alias("node"), above(k).alias("parent")) for k in range(LEVELS)]
+    inside = rows.select("id", "group", F.inline(F.array(*places)))
+    sizes = inside.groupBy("node", "level", "parent").agg(F.count("*").alias("count"), F.min("group").alias("low"), F.max("group").alias("high"))
+    sizes.where("low < high").write.parquet(path)
+    sizes = rows.sparkSession.read.parquet(path)
+    large = sizes.where(F.col("count") > SMALL_NODE).select(F.col("node").alias("parent"))
+    branches = sizes.where("level = 0").unionByName(sizes.join(large, "parent", "left_semi"))
+    taken = branches.where((F.col("count") <= SMALL_NODE) | (F.col("level") == LEVELS - 1)).select("node", "count")
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks)
-    dealt = found.select("id", "group", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = inside.join(taken, "node").select("id", "group", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     return dealt.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id", "group")
 
 
@@ -238,17 +232,18 @@ def components(links: DataFrame, out: str) -> DataFrame:
     spark = links.sparkSession
     links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).write.parquet(f"{out}/links")
     both = spark.read.parquet(f"{out}/links")
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component"))
+    labels = both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component")).withColumn("changed", F.lit(True))
     step = 0
     while True:
         labels.write.parquet(f"{out}/labels{step}")
         labels = spark.read.parquet(f"{out}/labels{step}")
+        if labels.where("changed").isEmpty():
+            return labels.drop("changed")
         near = both.join(labels.select(F.col("id").alias("b"), "component"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        if not labels.join(near, "id").where("near < component").limit(1).count():
-            return labels
-        lower = labels.join(near, "id").select("id", F.least("component", "near").alias("c"))
+        lower = labels.join(near, "id").select("id", "component", F.least("component", "near").alias("c"))
         jump = labels.select(F.col("id").alias("c"), F.col("component").alias("next"))
-        labels = lower.join(jump, "c").select("id", F.least("c", "next").alias("component"))
+        lowest = F.least("c", "next")
+        labels = lower.join(jump, "c").select("id", lowest.alias("component"), (lowest < F.col("component")).alias("changed"))
         step += 1
 
 
@@ -269,26 +264,21 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_
     pack(named).write.parquet(f"{out}/texts")
     texts = spark.read.parquet(f"{out}/texts")
     first = sketches.where("n > 0").groupBy("n", "digest").agg(F.min("id").alias("first"))
-    one = sketches.where("n > 0").join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    one = one.where(F.col("id").isNotNull())
-    rows, links, labels = _tree_keys(one), [], None
+    one = sketches.where("n > 0").join(first.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    one.where(F.col("id").isNotNull()).write.parquet(f"{out}/firsts")
+    one = spark.read.parquet(f"{out}/firsts")
 
-    def confirm(pairs: DataFrame, name: str) -> DataFrame:
-        """Add the similar ones of some pairs to the links, and label the groups anew."""
+    def confirmed(pairs: DataFrame, name: str) -> str:
+        """Where the similar ones of some pairs are written."""
         pairs.write.parquet(f"{out}/{name}/pairs")
-        _confirmed(spark.read.parquet(f"{out}/{name}/pairs"), texts, shingle).write.parquet(f"{out}/{name}/confirmed")
-        links.append(f"{out}/{name}/confirmed")
-        return components(spark.read.parquet(*links), f"{out}/{name}")
-
-    for turns in LEADERS:
-        grouped = _grouped(rows, labels)
-        mixed = grouped.join(_mixed(grouped, "k0"), "k0", "left_semi")
-        pairs = _led(mixed, turns[0])
-        for turn in turns[1:]:
-            pairs = pairs.union(_led(mixed, turn)).distinct()
-        labels = confirm(_possible(pairs, one), f"leaders{turns[0]}")
-    members = _nodes(_grouped(rows, labels), out).join(one.select("id", "n", "sketch"), "id")
-    labels = confirm(_candidates(members), "nodes").withColumnRenamed("id", "first")
+        _confirmed(spark.read.parquet(f"{out}/{name}/pairs"), texts, shingle).write.parquet(f"{out}/{name}/links")
+        return f"{out}/{name}/links"
+
+    rows, pairs = _led(_tree_keys(one), f"{out}/shared")
+    led = confirmed(_possible(pairs, one), "leaders")
+    members = _nodes(_grouped(rows, spark.read.parquet(led)), f"{out}/sizes").join(one.select("id", "n", "sketch"), "id")
+    rest = confirmed(_candidates(members), "nodes")
+    labels = components(spark.read.parquet(led, rest), out).withColumnRenamed("id", "first")
     lead = F.coalesce("component", "first", "id")
     return (
         sketches.select("id", "n", "digest")
