@@ -29,11 +29,11 @@ TREES = 12
 LEVELS = 3
 SMALL_NODE = 64
 BLOCK = 1024
-HASHES = 128
+HASHES = 512
 #: Leaders of a first-level node: the smallest id, and others picked by hash.
 LEADERS = 3
 #: Three standard errors of a sketch below the similarity that links.
-POSSIBLE = 0.69
+POSSIBLE = 0.737
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 31, (HASHES, 2), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -50,6 +50,23 @@ def shingles(part: words.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return values[order], np.searchsorted(owner[order], np.arange(len(part) + 1))
 
 
+def _digits(low: np.ndarray) -> np.ndarray:
+    """Two well mixed bits of every minimum."""
+    return ((low ^ (low >> np.uint32(15))) * np.uint32(0x9E3779B1) >> np.uint32(30)).astype(np.uint8)
+
+
+def _unpacked(sketches: pa.Array) -> np.ndarray:
+    """The sketches of a column, a row of 64-bit words each."""
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, HASHES // 32)
+
+
+def _alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether sets may be similar enough by their sketches; a quarter of unequal minima have equal bits."""
+    other = x ^ y
+    differ = np.bitwise_count((other | other >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1, dtype=np.int64)
+    return differ <= 0.75 * HASHES * (1 - POSSIBLE)
+
+
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
     """Per document ``id``, ``n`` (set size), ``digest`` of the set, ``keys`` of its tree nodes and ``sketch``."""
 
@@ -60,11 +77,15 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                 sets = [np.unique(values[a:b]) for a, b in zip(first, first[1:])]
                 digest = [x.sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(words.mix(x)).tobytes() if len(x) else b"" for x in sets]
                 filled = np.flatnonzero(np.diff(first))
-                low = np.zeros((len(part), HASHES), np.uint32)
+                low = np.zeros((len(part), TREES * LEVELS), np.uint32)
+                sketch = np.zeros((len(part), HASHES // 4), np.uint8)
                 if len(filled):
                     narrow = (values >> np.uint64(32)).astype(np.uint32)
                     for k, (factor, shift) in enumerate(_FACTORS):
-                        low[filled, k] = np.minimum.reduceat(narrow * factor + shift, first[filled])
+                        least = np.minimum.reduceat(narrow * factor + shift, first[filled])
+                        sketch[filled, k // 4] |= _digits(least) << np.uint8(k % 4 * 2)
+                        if k < TREES * LEVELS:
+                            low[filled, k] = least
                 keys = np.empty((len(part), TREES, LEVELS), np.uint64)
                 node = np.broadcast_to(np.arange(TREES, dtype=np.uint64), (len(part), TREES))
                 for level in range(LEVELS):
@@ -77,7 +98,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                         pa.array(map(len, sets), pa.int64()),
                         pa.array(digest, pa.binary()),
                         pa.ListArray.from_arrays(ends, pa.array(keys.reshape(-1).view(np.int64))),
-                        pa.array([x.tobytes() for x in low.astype(np.uint8)], pa.binary()),
+                        pa.array([x.tobytes() for x in sketch], pa.binary()),
                     ],
                     ["id", "n", "digest", "keys", "sketch"],
                 )
@@ -137,7 +158,7 @@ def _similar(sizes: np.ndarray, sketches: np.ndarray, groups: np.ndarray) -> Ite
     for i in range(1, len(sizes)):
         fits = np.minimum(sizes[:i], sizes[i]) * 100 >= MIN_PERCENT * np.maximum(sizes[:i], sizes[i])
         near = np.flatnonzero(fits & (groups[:i] != groups[i]))
-        for j in near[(sketches[near] == sketches[i]).mean(axis=1) >= POSSIBLE].tolist() if len(near) else ():
+        for j in near[_alike(sketches[near], sketches[i])].tolist() if len(near) else ():
             yield j, i
 
 
@@ -160,7 +181,7 @@ def _candidates(members: DataFrame) -> DataFrame:
             if not len(batch):
                 continue
             node, sizes = batch.column("node").to_numpy(), batch.column("n").to_numpy()
-            sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, HASHES)
+            sketches = _unpacked(batch.column("sketch"))
             groups = batch.column("group").dictionary_encode().indices.to_numpy()
             edges = np.concatenate([[0], np.flatnonzero(np.diff(node)) + 1, [len(node)]]).tolist()
             pairs = [(x + i, x + j) for x, y in zip(edges, edges[1:]) if y - x > 1 for i, j in _similar(sizes[x:y], sketches[x:y], groups[x:y])]
@@ -178,8 +199,8 @@ def _possible(pairs: DataFrame, firsts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, HASHES) for k in ("sa", "sb"))
-            yield batch.select(["a", "b"]).filter(pa.array((x == y).mean(axis=1) >= POSSIBLE))
+            alike = _alike(_unpacked(batch.column("sa")), _unpacked(batch.column("sb")))
+            yield batch.select(["a", "b"]).filter(pa.array(alike))
 
     side = lambda k: firsts.select(F.col("id").alias(k), F.col("sketch").alias(f"s{k}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, pairs.schema)
