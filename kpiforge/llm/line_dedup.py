@@ -3,7 +3,8 @@
 Two lines within k edits share one of k + 1 segments of the shorter line, near the
 same place.  Every distinct line is indexed by its own segments and probes the
 segments that lines of up to k fewer characters could share with it; lines that
-meet are compared by banded edit distance.
+meet are compared by banded edit distance.  Short lines are within a few edits of
+many others that say something else, so they only count as repeats when equal.
 """
 
 from __future__ import annotations
@@ -50,10 +51,14 @@ def _keys(line: Column, length: Column, max_edits: int, own: bool) -> Column:
     return F.array(*keys)
 
 
-def lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """The lines of ``min_chars`` or more characters: ``id``, ``at`` (from 0), ``line`` and its hash ``h``."""
+def _has_content(text: Column) -> Column:
+    return text.rlike(r"\S")
+
+
+def lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int = 1) -> DataFrame:
+    """The lines of ``min_chars`` or more characters, without blank ones: ``id``, ``at`` (from 0), ``line`` and its hash ``h``."""
     all_lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("at", "line"))
-    return all_lines.where(F.length("line") >= min_chars).withColumn("h", F.xxhash64("line"))
+    return all_lines.where((F.length("line") >= min_chars) & _has_content(F.col("line"))).withColumn("h", F.xxhash64("line"))
 
 
 def near_lines(docs: DataFrame, id_col: str, text_col: str, max_edits: int, min_chars: int) -> DataFrame:
@@ -93,9 +98,10 @@ def repeated_lines(
 
     Earlier is a smaller id, or the same document and a smaller place; null ids come
     first.  An earlier line counts whether or not it is removed itself.  Lines under
-    ``min_chars`` characters always stay.  Rows with equal ids are one document.
+    ``min_chars`` characters repeat equal lines only, and blank lines always stay.
+    Rows with equal ids are one document.
     """
-    places = lines(docs, id_col, text_col, min_chars).select("h", F.struct("id", "at").alias("place"))
+    places = lines(docs, id_col, text_col).select("h", F.struct("id", "at").alias("place"))
     firsts = places.groupBy("h").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     near = near_lines(docs, id_col, text_col, max_edits, min_chars)
     nearest = (
@@ -122,7 +128,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     return (
         joined.withColumn(text_col, left)
-        .where(F.col("__removed").isNull() | (F.trim(F.col(text_col)) != ""))
+        .where(F.col("__removed").isNull() | _has_content(F.col(text_col)))
         .select(*docs.columns)
     )
 

@@ -33,8 +33,8 @@ def test_matches_a_plain_comparison(make_docs, max_edits):
     earlier, want = [], {}
     for i, text in rows:
         for at, line in enumerate(text.split("\n")):
-            if len(line) >= 12:
-                if any(distance(line, x) <= max_edits for x in earlier):
+            if line.strip():
+                if any(line == x or min(len(line), len(x)) >= 12 and distance(line, x) <= max_edits for x in earlier):
                     want.setdefault(i, []).append(at)
                 earlier.append(line)
     assert got == want
@@ -47,6 +47,12 @@ def test_texts_keep_their_first_lines(make_docs):
     got = line_dedup.drop_repeated_lines(docs)
     assert got.columns == docs.columns
     assert sorted(((r.doc_id or 0, r.text) for r in got.collect()), key=str) == [
-        (0, "short"), (1, f"{line}\nshort"), (3, f"\n{other}"), (4, None), (5, "")
+        (0, "short"), (1, line), (3, f"\n{other}"), (4, None), (5, "")
     ]
     assert line_dedup.report(make_docs([])).count() == 0
+
+
+def test_copies_leave_no_short_lines(make_docs):
+    text = "a line that is long enough to compare\n\n \nThe.\n\nend"
+    got = line_dedup.drop_repeated_lines(make_docs([(1, text), (2, text), (3, "The\nend")]))
+    assert {r.doc_id: r.text for r in got.collect()} == {1: text, 3: "The"}
