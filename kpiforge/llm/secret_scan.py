@@ -4,6 +4,8 @@ Three patterns find assignments, access keys and hexadecimal keys.  Long mixed
 tokens beside them are only candidates: a token copied between many owners is an
 example or a public identifier, while one that a single owner holds looks live.
 The hashes of all candidates are counted over the whole corpus to tell which.
+Copies of a text count once, and so do the forks of a repository: they show that
+the text was copied, not that its token is in common use.
 """
 
 from __future__ import annotations
@@ -52,36 +54,43 @@ def find(text: str) -> list[tuple[int, int, int, str]]:
 
 
 def scan(docs: DataFrame, keep: list[str], text_col: str = "text") -> DataFrame:
-    """The columns ``keep`` and ``findings`` of every whole text, values as SHA-256 digests; a null text has none."""
+    """The columns ``keep``, ``copy_of`` and ``findings`` of every whole text, values as SHA-256 digests; a null text has none.
+
+    ``copy_of`` is a digest that texts share if they only differ in white space; texts without findings have none.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                [
-                    {"start": a, "kind": k, "end": b, "value": hashlib.sha256(v.encode()).digest()}
-                    for a, k, b, v in find(text.as_py() or "")
-                ]
-                for text in batch.column(len(keep))
-            ]
+            rows, copies = [], []
+            for text in batch.column(len(keep)).to_pylist():
+                found = find(text or "")
+                rows.append([{"start": a, "kind": k, "end": b, "value": hashlib.sha256(v.encode()).digest()} for a, k, b, v in found])
+                copies.append(hashlib.sha256(" ".join(text.split()).encode()).digest() if found else None)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("value", pa.binary())]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(rows, kind)], [*keep, "findings"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(copies, pa.binary()), pa.array(rows, kind)], [*keep, "copy_of", "findings"])
 
     source = docs.select(*keep, F.col(text_col).cast("string").alias("__text"))
-    return source.mapInArrow(run, source.drop("__text").schema.add("findings", _FINDINGS))
+    return source.mapInArrow(run, source.drop("__text").schema.add("copy_of", "binary").add("findings", _FINDINGS))
 
 
 def ownership(scanned: DataFrame, owner_col: str, repo_col: str) -> DataFrame:
-    """Per distinct value, how many owners and repositories hold it; a null owner or repository counts as one.
+    """Per distinct value, how many owners and repositories hold it in different texts.
+
+    All copies of a text count for the first owner and repository that hold it.  A
+    repository has one name in all its forks.  A null owner counts as one, and so does
+    the null repository of each owner.
 
     Repeats are removed before anything is grouped by value, so a value that
     stands in a third of all texts arrives as one row per owner and repository.
     """
     held = (
-        scanned.select(F.explode("findings.value").alias("value"), F.col(owner_col).alias("owner"), F.col(repo_col).alias("repo"))
-        .groupBy("value", "owner", "repo").agg(F.lit(1).alias("one"))
-        .groupBy("value", "owner").agg(F.count("*").alias("repos"))
+        scanned.select(F.explode("findings.value").alias("value"), "copy_of", F.struct(F.col(owner_col).alias("owner"), F.col(repo_col).alias("repo")).alias("holder"))
+        .groupBy("value", "copy_of").agg(F.min("holder").alias("holder"))
+    )
+    repo = F.struct("holder.repo", F.when(F.col("holder.repo").isNull(), F.col("holder.owner")).alias("owner"))
+    return held.groupBy("value").agg(
+        F.count_distinct(F.struct("holder.owner")).alias("n_owners"), F.count_distinct(repo).alias("n_repos")
     )
-    return held.groupBy("value").agg(F.count("*").alias("n_owners"), F.sum("repos").alias("n_repos"))
 
 
 def secrets(
@@ -91,7 +100,8 @@ def secrets(
 
     ``findings`` is an array of (start, kind, end, n_owners, n_repos, live): positions
     in code points with an exclusive end, ``kind`` an index into ``KINDS``, and ``live``
-    where at most ``max_owners`` owners hold the value.  Pattern findings stay whatever
+    where at most ``max_owners`` owners hold the value in different texts, or as many
+    repositories, whoever has forks of them.  Pattern findings stay whatever
     their ownership; candidate tokens stay only if live.  Documents without findings
     have an empty array.  Rows that repeat an id share the findings of all of them.
     """
@@ -100,7 +110,7 @@ def secrets(
     spans = scanned.select("id", F.inline("findings")).distinct()
     known = (
         spans.join(ownership(scanned, "owner", "repo"), "value")
-        .withColumn("live", F.col("n_owners") <= max_owners)
+        .withColumn("live", F.least("n_owners", "n_repos") <= max_owners)
         .where((F.col("kind") < KINDS.index("token")) | F.col("live"))
     )
     findings = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "n_owners", "n_repos", "live")))
