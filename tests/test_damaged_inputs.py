@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import io
 import random
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,19 @@ def test_random_byte_changes_never_stop_the_decoders(spark, small_dir):
                 pass
 
 
+def test_members_beside_one_that_is_too_large(spark):
+    held = io.BytesIO()
+    with zipfile.ZipFile(held, "w") as archive:
+        for name in ("a.csv", "large.csv", "b.csv"):
+            archive.writestr(name, "x,y\n1,2\n")
+        archive.filelist[1].file_size = 3_000_000_000  # made up for the test; the member itself is small
+    docs = spark.createDataFrame([(1, "all.zip", bytearray(held.getvalue()))], "doc_id long, path string, content binary")
+    members = documents.expand_zip(docs).orderBy("member_idx").collect()
+    assert [(r.member, r.content is None) for r in members] == [("a.csv", False), ("large.csv", True), ("b.csv", False)]
+    outcomes = {r.member: (r.status, r.n_rows) for r in documents.ingest_documents(docs).collect()}
+    assert outcomes == {"a.csv": ("ok", 2), "large.csv": ("error", 0), "b.csv": ("ok", 2)}
+
+
 def test_delimiter_after_many_title_lines():
     text = "\n".join(["a title, with a comma"] * 250 + ["a;b;c"] * 1000)
     assert decoders.sniff_delimiter(text.split("\n")) == ";"
