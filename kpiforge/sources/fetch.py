@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import http.client
+from collections import deque
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 import urllib.error
 import urllib.parse
@@ -12,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiforge.sources.decoders import extension
+from kpiforge.sources.decoders import MAX_CONTENT_BYTES, extension
 
 FETCH_SCHEMA = "doc_id long, url string, ext string, status int, error string, length long, content binary"
 TIMEOUT_SECONDS = 10
 FETCHES_PER_TASK = 8
-MAX_BYTES = 1_000_000_000
 
 
 def quoted(url: str) -> str:
@@ -29,8 +30,8 @@ def _fetch(url: str) -> tuple[int | None, str | None, bytes | None]:
     try:
         with urllib.request.urlopen(quoted(url), timeout=TIMEOUT_SECONDS) as resp:
             status = getattr(resp, "status", None) or 200
-            body = resp.read(MAX_BYTES + 1)
-            if len(body) > MAX_BYTES:
+            body = resp.read(MAX_CONTENT_BYTES + 1)
+            if len(body) > MAX_CONTENT_BYTES:
                 return status, "response too large", None
             return status, None, (body if status == 200 else None)
     except urllib.error.HTTPError as e:
@@ -39,6 +40,17 @@ def _fetch(url: str) -> tuple[int | None, str | None, bytes | None]:
         return None, f"{type(e).__name__}: {e}", None
 
 
+def _fetched(pool: ThreadPoolExecutor, urls: list[str]) -> Iterator[tuple[int | None, str | None, bytes | None]]:
+    """The results in order; a few downloads at a time are under way or wait to be taken."""
+    waiting = deque()
+    for url in urls:
+        if len(waiting) == FETCHES_PER_TASK:
+            yield waiting.popleft().result()
+        waiting.append(pool.submit(_fetch, url))
+    while waiting:
+        yield waiting.popleft().result()
+
+
 def _batches(batches):
     schema = pa.schema([("doc_id", pa.int64()), ("url", pa.string()), ("ext", pa.string()), ("status", pa.int32()),
                         ("error", pa.string()), ("length", pa.int64()), ("content", pa.binary())])
@@ -46,17 +58,10 @@ def _batches(batches):
     with ThreadPoolExecutor(max_workers=FETCHES_PER_TASK) as pool:
         for batch in batches:
             d = batch.to_pydict()
-            results = list(pool.map(_fetch, d["url"]))
-            out = {n: [] for n in schema.names}
-            for doc_id, url, (status, error, body) in zip(d["doc_id"], d["url"], results):
-                out["doc_id"].append(doc_id)
-                out["url"].append(url)
-                out["ext"].append(extension(url.split("?", 1)[0]))
-                out["status"].append(status)
-                out["error"].append(error)
-                out["length"].append(len(body) if body is not None else 0)
-                out["content"].append(body)
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+            for doc_id, url, (status, error, body) in zip(d["doc_id"], d["url"], _fetched(pool, d["url"])):
+                # A batch can't hold more than 2 GB of content, which one body may have alone.
+                row = (doc_id, url, extension(url.split("?", 1)[0]), status, error, len(body or b""), body)
+                yield pa.RecordBatch.from_pydict({n: [v] for n, v in zip(schema.names, row)}, schema=schema)
 
 
 def fetch_urls(urls: DataFrame) -> DataFrame:

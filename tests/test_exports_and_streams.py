@@ -68,6 +68,13 @@ def test_fetch_from_local_files(spark):
     assert got[3].content is None and got[3].error
 
 
+def test_fetch_keeps_large_bodies(tmp_path):
+    with open(tmp_path / "large.csv", "wb") as fh:
+        fh.truncate(1_000_000_001)
+    status, error, body = fetch._fetch(f"file://{tmp_path}/large.csv")
+    assert (status, error, len(body)) == (200, None, 1_000_000_001)
+
+
 def _split_files(spark, src, folder, n):
     df = spark.read.parquet(src)
     parts = df.withColumn("_p", F.pmod(F.xxhash64(*df.columns[:2]), F.lit(n)))
