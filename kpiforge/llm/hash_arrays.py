@@ -14,6 +14,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def mounted(folder: str) -> str:
@@ -25,24 +26,26 @@ def mounted(folder: str) -> str:
 
 
 def summed_by_range(rows: DataFrame) -> DataFrame:
-    """The sums of ``c`` per ``key`` with each range of keys in one partition; one exchange serves both."""
-    return rows.repartitionByRange("key").groupBy("key").agg({"c": "sum"}).toDF("key", "c")
+    """The sums of ``c`` per ``key`` with each range of keys in one partition; one exchange serves both.
+
+    Other columns depend on the key and stay.
+    """
+    others = [F.first(x).alias(x) for x in rows.columns if x not in ("key", "c")]
+    return rows.repartitionByRange("key").groupBy("key").agg(*others, F.sum("c").alias("c"))
 
 
-def with_arrays(table: DataFrame, folder: str) -> DataFrame:
+def with_arrays(table: DataFrame, folder: str, counts: list[str]) -> DataFrame:
     """``table``, which also goes into ``folder`` as arrays, one pair of files per partition, when it is computed.
 
-    Its first column holds distinct keys (long), the others counts, and each range of
-    keys lies in one partition.  A task that runs again writes the same files under
+    Its column ``key`` holds distinct keys (long), and each range of keys lies in one
+    partition; the columns ``counts`` go into the arrays with it.  A task that runs again writes the same files under
     the same names.
     """
-    key = table.columns[0]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
             yield batch
-            parts += [batch] if len(batch) else []
+            parts += [batch.select(["key", *counts])] if len(batch) else []
         if parts:
             keys = np.concatenate([b.column(0).to_numpy() for b in parts])
             values = np.concatenate([np.stack([c.to_numpy() for c in b.columns[1:]], axis=1) for b in parts])
@@ -54,7 +57,7 @@ def with_arrays(table: DataFrame, folder: str) -> DataFrame:
                     np.save(file, array)
                 os.replace(fresh, f"{name}.{kind}.npy")
 
-    return table.sortWithinPartitions(key).mapInArrow(run, table.schema)
+    return table.sortWithinPartitions("key").mapInArrow(run, table.schema)
 
 
 class HashArrays:

@@ -1,11 +1,12 @@
-"""A word-pair language model with interpolated modified Kneser-Ney smoothing.
+"""A language model of word sequences with interpolated modified Kneser-Ney smoothing.
 
-Spark counts words and word pairs over all training texts.  The counts are stored
-as sorted arrays of hashes that workers map into memory, so scoring needs no
-shuffle and no worker holds the model.  A token is a word with A-Z as a-z, or the
-end of a text; the token before the first one is the start.
+Spark counts words and runs of up to ``order`` words over all training texts.  The
+counts are stored as sorted arrays of hashes that workers map into memory, so
+scoring needs no shuffle and no worker holds the model.  A token is a word with A-Z
+as a-z, or the end of a text; the token before the first one is the start.
 
-Words are told apart by 64-bit hashes; in pairs, by 32 bits of them.
+Words are told apart by 64-bit hashes; in runs, by 32 bits of them.  In a table of
+runs, ``w0`` is the last token, ``w1`` the one before it, and so on.
 """
 
 from __future__ import annotations
@@ -24,36 +25,70 @@ from kpiforge.llm import words
 from kpiforge.llm.hash_arrays import HashArrays, mounted, summed_by_range, with_arrays
 from kpiforge.session import run_dir
 
+ORDER = 3
 END, START = np.uint64(0x5EED_0000_0000_0001), np.uint64(0x57A7_0000_0000_0002)
+#: Stands for every token before the start.
+NONE = np.uint64(0)
 _HALF = np.uint64(32)
+_PRIMES = [np.uint64(x) for x in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 
-def _tokens(part: words.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all tokens of a slice, of the tokens before them, and the place of each text's first token."""
+def _tokens(part: words.Texts, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Hashes of all tokens of a slice, of the ``order - 1`` tokens before them, nearest first, and the place of each text's first token."""
     tokens = np.insert(part.hashes(lower=True), part.first[1:], END)
     first = part.first + np.arange(len(part) + 1)
-    before = np.roll(tokens, 1)
-    before[first[:-1]] = START
+    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    before = [np.where(place > i, np.roll(tokens, i + 1), np.where(place == i, START, NONE)) for i in range(order - 1)]
     return tokens, before, first
 
 
-def _pairs(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return ((before >> _HALF << _HALF) | (tokens >> _HALF)).view(np.int64)
+def run_keys(run: list[np.ndarray]) -> np.ndarray:
+    """The keys of runs of tokens, last token first: what Spark's ``xxhash64`` gives for their upper 32 bits."""
+    p1, p2, p3, p5 = _PRIMES
+    key = np.full(len(run[0]), 42, np.uint64)
+    for tokens in run:
+        key = (key + p5 + np.uint64(4)) ^ ((tokens >> _HALF) * p1)
+        key = ((key << np.uint64(23)) | (key >> np.uint64(41))) * p2 + p3
+        key = (key ^ (key >> np.uint64(33))) * p2
+        key = (key ^ (key >> np.uint64(29))) * p3
+        key = key ^ (key >> _HALF)
+    return key.view(np.int64)
 
 
-def _counted(texts: DataFrame, pairs: bool) -> DataFrame:
-    """``key`` and ``c``: how often every token, or every pair of tokens, occurs in some part of the texts."""
+def _columns(first: int, stop: int) -> list[str]:
+    return [f"w{i}" for i in range(first, stop)]
+
+
+def _counted_tokens(texts: DataFrame) -> DataFrame:
+    """``key`` and ``c``: how often every token occurs in some part of the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch.column(0)):
-                tokens, before, _ = _tokens(part)
-                keys, counts = np.unique(_pairs(tokens, before) if pairs else tokens.view(np.int64), return_counts=True)
+                keys, counts = np.unique(_tokens(part, 1)[0].view(np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "c"])
 
     return texts.mapInArrow(run, "key long, c long")
 
 
+def _counted_runs(texts: DataFrame, order: int) -> DataFrame:
+    """``key``, the tokens and ``c``: how often every run of ``order`` tokens occurs in some part of the texts.
+
+    Shorter runs from the start of a text are filled up with ``NONE``.
+    """
+    names = ["key", *_columns(0, order), "c"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch.column(0)):
+                tokens, before, _ = _tokens(part, order)
+                keys, at, counts = np.unique(run_keys([tokens, *before]), return_index=True, return_counts=True)
+                own = [pa.array((x[at] >> _HALF).astype(np.uint32).view(np.int32)) for x in (tokens, *before)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *own, pa.array(counts)], names)
+
+    return texts.mapInArrow(run, ", ".join(f"{x} {'long' if x in ('key', 'c') else 'int'}" for x in names))
+
+
 def _discounts(table: DataFrame, count: str) -> tuple[float, float, float]:
     """What to take off counts of one, two, and three or more, from how many counts are one to four."""
     row = table.agg(*(F.count_if(F.col(count) == k) for k in (1, 2, 3, 4))).first()
@@ -65,14 +100,14 @@ def _discounts(table: DataFrame, count: str) -> tuple[float, float, float]:
 
 @dataclass(frozen=True)
 class Model:
-    """Where the arrays are, and the totals over the training texts."""
+    """Where the arrays are, the totals over the training texts, and the discounts of runs of one token, two, and so on."""
 
     folder: str
+    order: int
     n_tokens: int
     n_words: int
     n_pairs: int
-    pair_discounts: tuple[float, float, float]
-    word_discounts: tuple[float, float, float]
+    discounts: tuple[tuple[float, float, float], ...]
     spare: float
 
 
@@ -80,35 +115,52 @@ def _by_count(count: str) -> list[Column]:
     return [F.count_if(F.col(count) == 1).alias("n1"), F.count_if(F.col(count) == 2).alias("n2"), F.count_if(F.col(count) > 2).alias("n3")]
 
 
-def train(docs: DataFrame, text_col: str = "text") -> Model:
-    """Count all texts of ``docs`` (null: empty) and write the model into a new run folder."""
+def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
+    """Count all texts of ``docs`` (null: empty) and write the model into a new run folder.
+
+    A token is judged by the ``order - 1`` tokens before it; ``order`` is 2 at least.
+    """
+    if order < 2:
+        raise ValueError("the order of the model must be 2 or more")
     spark = docs.sparkSession
     texts = docs.select(F.col(text_col).cast("string"))
     out = run_dir(spark, "kneser_ney")
     folder = mounted(out)
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        with_arrays(table, f"{folder}/{name}_arrays").write.parquet(f"{out}/{name}", compression="zstd")
+        with_arrays(table, f"{folder}/{name}_arrays", ["c"]).drop("key").write.parquet(f"{out}/{name}", compression="zstd")
         return spark.read.parquet(f"{out}/{name}")
 
-    tokens = stored(summed_by_range(_counted(texts, False)), "token")
-    pairs = stored(summed_by_range(_counted(texts, True)), "pair")
-    # How a word continues others, and how often each word is continued.
-    followed = pairs.groupBy(F.shiftright("key", 32).alias("key")).agg(F.sum("c").alias("c"), *_by_count("c"))
-    follows = pairs.groupBy(F.col("key").bitwiseAND(0xFFFFFFFF).alias("key")).agg(F.count("*").alias("c"))
-    stored(followed.repartitionByRange("key"), "followed")
-    follows = stored(follows.repartitionByRange("key"), "follows")
+    tokens = stored(summed_by_range(_counted_tokens(texts)), "token")
+    runs = stored(summed_by_range(_counted_runs(texts, order)), f"run{order}")
+    discounts = []
+    for n in range(order, 1, -1):
+        oldest = F.col(f"w{n - 1}")
+        full = runs.where(oldest != 0)
+        discounts.append(_discounts(full, "c"))
+        # How the tokens before the last one continue.
+        followed = full.groupBy(F.xxhash64(*_columns(1, n)).alias("key")).agg(F.sum("c").alias("c"), *_by_count("c"))
+        arrays = with_arrays(followed.repartitionByRange("key"), f"{folder}/followed{n}_arrays", ["c", "n1", "n2", "n3"])
+        arrays.write.format("noop").mode("overwrite").save()
+        # Shorter runs count by the different tokens before them; nothing stands before the start, so there each occurrence counts.
+        shorter = runs.groupBy(F.xxhash64(*_columns(0, n - 1)).alias("key")).agg(
+            *(F.first(x).alias(x) for x in _columns(0, n - 1)), F.sum(F.when(oldest == 0, F.col("c")).otherwise(1)).alias("c")
+        )
+        runs = stored(shorter.repartitionByRange("key"), f"run{n - 1}")
+    discounts.append(_discounts(runs, "c"))
 
     n_tokens, n_words = tokens.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    word_discounts = _discounts(follows, "c")
-    n_pairs, *few = follows.agg(F.coalesce(F.sum("c"), F.lit(0)), *_by_count("c")).first()
-    spare = sum(d * n for d, n in zip(word_discounts, few)) / n_pairs if n_pairs else 1.0
-    return Model(folder, n_tokens, n_words, n_pairs, _discounts(pairs, "c"), word_discounts, spare)
+    n_pairs, *few = runs.agg(F.coalesce(F.sum("c"), F.lit(0)), *_by_count("c")).first()
+    spare = sum(d * n for d, n in zip(discounts[-1], few)) / n_pairs if n_pairs else 1.0
+    return Model(folder, order, n_tokens, n_words, n_pairs, tuple(reversed(discounts)), spare)
 
 
 @lru_cache(2)
-def _arrays(folder: str) -> tuple[HashArrays, ...]:
-    return tuple(HashArrays(f"{folder}/{x}_arrays", n) for x, n in (("token", 1), ("pair", 1), ("followed", 4), ("follows", 1)))
+def _arrays(folder: str, order: int) -> tuple[HashArrays, list[HashArrays], list[HashArrays]]:
+    """The counts of tokens, of runs of one token, two, and so on, and of what follows one token, two, and so on."""
+    runs = [HashArrays(f"{folder}/run{n}_arrays", 1) for n in range(1, order + 1)]
+    followed = [HashArrays(f"{folder}/followed{n}_arrays", 4) for n in range(2, order + 1)]
+    return HashArrays(f"{folder}/token_arrays", 1), runs, followed
 
 
 def _left(counts: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarray:
@@ -121,17 +173,18 @@ def _find(arrays: HashArrays, keys: np.ndarray) -> np.ndarray:
     return arrays.find(different)[back]
 
 
-def token_scores(model: Model, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per token its count in training and its probability after the token before it."""
-    token, pair, followed, follows = _arrays(model.folder)
+def token_scores(model: Model, tokens: np.ndarray, before: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Per token its count in training and its probability after the tokens before it, nearest first."""
+    token, runs, followed = _arrays(model.folder, model.order)
     count = _find(token, tokens.view(np.int64))[:, 0]
-    together = _find(pair, _pairs(tokens, before))[:, 0]
-    total, *few = _find(followed, (before.view(np.int64) >> 32)).T
-    other = _find(follows, (tokens >> _HALF).astype(np.int64))[:, 0]
-    alone = _left(other, model.word_discounts) / max(model.n_pairs, 1) + model.spare / (model.n_words + 1)
-    held_back = sum(d * n for d, n in zip(model.pair_discounts, few))
-    known = np.maximum(total, 1)
-    return count, np.where(total > 0, _left(together, model.pair_discounts) / known + held_back / known * alone, alone)
+    alone = _find(runs[0], run_keys([tokens]))[:, 0]
+    p = _left(alone, model.discounts[0]) / max(model.n_pairs, 1) + model.spare / (model.n_words + 1)
+    for n in range(1, model.order):
+        total, *few = _find(followed[n - 1], run_keys(before[:n])).T
+        together = _find(runs[n], run_keys([tokens, *before[:n]]))[:, 0]
+        held_back = sum(d * k for d, k in zip(model.discounts[n], few))
+        p = np.where(total > 0, (_left(together, model.discounts[n]) + held_back * p) / np.maximum(total, 1), p)
+    return count, p
 
 
 def score(docs: DataFrame, model: Model, keep: list[str], text_col: str = "text") -> DataFrame:
@@ -145,7 +198,7 @@ def score(docs: DataFrame, model: Model, keep: list[str], text_col: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch.column(len(keep))):
-                tokens, before, first = _tokens(part)
+                tokens, before, first = _tokens(part, model.order)
                 count, p = token_scores(model, tokens, before)
                 base = np.log10((count + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
                 own = [c[part.row : part.row + len(part)] for c in batch.columns[: len(keep)]]
@@ -157,9 +210,9 @@ def score(docs: DataFrame, model: Model, keep: list[str], text_col: str = "text"
     return source.mapInArrow(run, schema)
 
 
-def held_out_scores(docs: DataFrame) -> DataFrame:
+def held_out_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score all documents by a model of four fifths of them, told apart by a checksum of their id."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     marked = docs.select("doc_id", "text", held_out.alias("held_out"))
-    model = train(marked.where("not held_out"))
+    model = train(marked.where("not held_out"), order=order)
     return score(marked, model, ["doc_id", "held_out"]).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))

@@ -1,4 +1,4 @@
-"""Counts match a plain count, probabilities add up to one, and held-out texts gain from word pairs."""
+"""Counts match a plain count, probabilities add up to one, and held-out texts gain from the words before."""
 
 import math
 import random
@@ -6,6 +6,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from kpiforge.llm import kneser_ney as kn
 from kpiforge.llm import words
@@ -35,14 +37,31 @@ def test_base_scores_and_held_out_gain(make_docs):
     assert sum(r.score for r in got.values() if r.held_out) > 0.7 * sum(r.base_score for r in got.values() if r.held_out)
 
 
-def test_probabilities_add_up(make_docs):
-    import pyarrow as pa
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_probabilities_match_a_plain_model(make_docs, order):
+    texts = ["a b c a b", "b b a", "c d e a b c", "a a f g", None, "a b c d", "a b"]
+    model = kn.train(make_docs(list(enumerate(texts))), order=order)
+    said = [["<", *(t or "").split(), ">"] for t in texts]
+    raw = Counter(tuple(t[i : i + n]) for t in said for n in range(1, order + 1) for i in range(len(t) - n + 1))
+    count = {g: c if len(g) == order or g[0] == "<" else sum(x[1:] == g for x in raw) for g, c in raw.items() if g != ("<",)}
+    vocabulary = [*"abcdefg", ">", "unseen"]
 
-    model = kn.train(make_docs([(i, t) for i, t in enumerate(["a b c a b", "b b a", "c d e a b c", "a a f g", None])]))
-    (part,) = words.slices(pa.array(["a b c d e f g unseen"]))
-    every = np.append(part.hashes(), kn.END)
-    for before in (every[0], every[3], every[7], kn.START):
-        assert math.isclose(kn.token_scores(model, every, np.full(len(every), before))[1].sum(), 1, rel_tol=1e-9)
+    def plain(word, before):
+        off = lambda c: (0, *model.discounts[len(before)])[min(c, 3)]
+        after = [count.get((*before, w), 0) for w in vocabulary]
+        own = count.get((*before, word), 0)
+        lower = plain(word, before[1:]) if before else 1 / len(vocabulary)
+        return (own - off(own) + sum(map(off, after)) * lower) / sum(after) if sum(after) else lower
+
+    (part,) = words.slices(pa.array([" ".join([*"abcdefg", "unseen"])]))
+    hashes = dict(zip([*"abcdefg", "unseen"], part.hashes())) | {">": kn.END, "<": kn.START}
+    every = np.array([hashes[w] for w in vocabulary])
+    for context in ("<", "<a", "<ab", "ab", "abc", "cab", "ga", "gg", "bbc"):
+        context = tuple(context)[1 - order :]
+        before = [hashes[w] for w in reversed(context)] + [kn.NONE] * (order - 1 - len(context))
+        got = kn.token_scores(model, every, [np.full(len(every), x) for x in before])[1]
+        assert math.isclose(got.sum(), 1, rel_tol=1e-9)
+        assert np.allclose(got, [plain(w, context) for w in vocabulary], rtol=1e-9)
 
 
 def test_empty_tables(make_docs):
