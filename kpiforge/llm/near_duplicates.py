@@ -32,8 +32,8 @@ BLOCK = 1024
 HASHES = 512
 #: Leaders of a first-level node: the smallest id, and others picked by hash.
 LEADERS = 3
-#: Three standard errors of a sketch below the similarity that links.
-POSSIBLE = 0.737
+#: Nearly five standard errors of a sketch below the similarity that links.
+POSSIBLE = 0.70
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 31, (HASHES, 2), np.uint32) * np.uint32(2) + np.uint32(1)
 
 

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from kpiforge.llm import near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -48,3 +50,13 @@ def test_odd_tables(make_docs):
     assert kept.columns == docs.columns
     assert near_duplicates.near_duplicates(docs).count() == 5
     assert near_duplicates.drop_near_duplicates(make_docs([])).count() == 0
+
+
+def test_unlucky_sketches_at_the_threshold_pass():
+    # At 80% similarity, 15% of the two-bit minima differ on average.
+    n = near_duplicates.HASHES
+    differ = int(0.15 * n + 4 * (n * 0.15 * 0.85) ** 0.5)
+    bits = np.zeros(2 * n, np.uint8)
+    bits[: 2 * differ : 2] = 1
+    other = np.packbits(bits).view(np.uint64)[None]
+    assert near_duplicates._alike(np.zeros_like(other), other).all()
