@@ -31,8 +31,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The token ids of every text."""
-    return bpe.encode(docs, tokenizer_path())
+    """The token ids of every text, and the text ``decoded`` from them to compare with it."""
+    return bpe.decode(bpe.encode(docs, tokenizer_path()), tokenizer_path())
 
 
 STAGES = [

@@ -32,4 +32,5 @@ def test_stages_take_effect(spark, make_docs, tmp_path):
     assert shared in kept["line_dedup"][70] and shared not in kept["line_dedup"][71]
     assert set(kept["near_duplicates"]) == clean | {70, 71, 80}
     assert set(kept["decontamination"]) == clean | {70, 71}
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == clean | {70, 71}
+    encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.decoded for r in encoded} == kept["decontamination"] and all(r.ids for r in encoded)
