@@ -12,6 +12,7 @@ from kpiforge.llm import (
     kneser_ney,
     line_dedup,
     near_duplicates,
+    packing,
     quality,
     repeats,
     secret_scan,
@@ -27,6 +28,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def word_tokenizer_path() -> str:
+    """The vocabulary with word ends, in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents").select("doc_id", "text", *columns))
 
@@ -79,3 +85,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Place, number and checksum of every document's ids, read back from compressed token files."""
     return token_files.stored_ids(_documents(spark, folder), tokenizer_path())
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the ids of every document go in training sequences of 2,048 tokens."""
+    return packing.packed_documents(_documents(spark, folder), word_tokenizer_path())
