@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-MAX_PIECES = 500_000
-_SPACE = str.maketrans("\t\n\v\f\r", "     ")
+MAX_PIECES = 700_000
+MAX_WORDS = 1_000_000
 #: Pieces whose lower case and word boundaries don't depend on a Unicode version.
 _PLAIN = re.compile(r"[!-~¡¿«»À-ÖØ-öø-ÿ–—‘’“”…]*")
 #: How the vocabulary splits them.
@@ -39,16 +39,22 @@ class Encoder:
 
     def encode_all(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of every text, as little-endian 32-bit numbers."""
-        split = [x.translate(_SPACE).split(" ") for x in texts]
+        split = [x.replace("\n", " ").split(" ") for x in texts]
         if len(self.pieces) > MAX_PIECES:
-            self.pieces, self.words = {"": b""}, {}
+            self.pieces = {"": b""}
+        if len(self.words) > MAX_WORDS:
+            self.words = {}
         self._learn(set(chain.from_iterable(split)).difference(self.pieces))
         return [b"".join(map(self.pieces.__getitem__, x)) for x in split]
 
     def _learn(self, pieces: set[str]) -> None:
         plain = {}
+        every = " ".join(pieces)
+        special = [x for x in self.special if x in every]
         for piece in pieces:
-            if _PLAIN.fullmatch(piece) and not any(x in piece for x in self.special):
+            if piece.isascii() and piece.isalpha():
+                plain[piece] = (piece.lower(),)
+            elif _PLAIN.fullmatch(piece) and not (special and any(x in piece for x in special)):
                 plain[piece] = _WORDS.findall(piece.lower())
             else:
                 self.pieces[piece] = self._ids(piece).tobytes()
@@ -61,7 +67,7 @@ class Encoder:
             raw, at = ids.tobytes(), [0, *(4 * ends).tolist()]
             self.words.update((word, raw[a:b]) for word, a, b in zip(new, at, at[1:]))
         for piece, parts in plain.items():
-            self.pieces[piece] = b"".join(map(self.words.__getitem__, parts))
+            self.pieces[piece] = self.words[parts[0]] if len(parts) == 1 else b"".join(map(self.words.__getitem__, parts))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.model.encode(text, add_special_tokens=False).ids, "<i4")
