@@ -280,23 +280,24 @@ class Recovered:
         self.depths = _depths(self.block_rows, self.blocks)
         self.names = _unique(_flatten(self.block_rows, self.depths))
 
-    def cells(self) -> DataFrame:
-        """Body cells in long format: (doc_id, table_idx, row_idx, col_pos, column_name, text, num)."""
+    def rows(self) -> DataFrame:
+        """Body rows: (doc_id, table_idx, row_idx, names, cells), with one cell per column name."""
         names = self.names.groupBy(*GRID).agg(
             F.array_sort(F.collect_list(F.struct("col_pos", "name"))).alias("cols")
         ).select(*GRID, F.transform("cols", lambda c: c["name"]).alias("names"))
         body = self.block_rows.join(self.depths.where(F.col("depth") >= 1), GRID).where(F.col("idx") >= F.col("depth"))
-        body = body.join(names, GRID)
-        padded = F.transform(
-            F.sequence(F.lit(0), F.size("names") - 1),
-            lambda j: F.struct(
-                j.cast("int").alias("col_pos"),
-                F.element_at("names", j + 1).alias("column_name"),
-                F.get(F.col("cells"), j)["text"].alias("text"),
-                F.get(F.col("cells"), j)["num"].alias("num"),
+        padded = F.transform("names", lambda _, j: F.get(F.col("cells"), j))
+        return body.join(names, GRID).where(F.size("names") > 0).select(*ROW, "names", padded.alias("cells"))
+
+    def cells(self) -> DataFrame:
+        """Body cells in long format: (doc_id, table_idx, row_idx, col_pos, column_name, text, num)."""
+        named = F.transform(
+            "cells",
+            lambda c, j: F.struct(
+                j.cast("int").alias("col_pos"), F.get(F.col("names"), j).alias("column_name"), c["text"].alias("text"), c["num"].alias("num")
             ),
         )
-        return body.where(F.size("names") > 0).select(*ROW, F.inline(padded))
+        return self.rows().select(*ROW, F.inline(named))
 
     def catalog(self) -> DataFrame:
         """One row per kept table: final names in position order, body rows and width."""
@@ -319,32 +320,29 @@ def table_catalog(grid: DataFrame) -> DataFrame:
     return Recovered(grid).catalog()
 
 
+def _signatures(tables: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: ``signature``, the trimmed column names of its tables in order, and ``tables``, their table_idx."""
+    trimmed = tables.select(*keys, "table_idx", F.transform("columns", trim_ws).alias("cols"))
+    ordered = trimmed.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("table_idx", "cols"))).alias("t"))
+    return ordered.select(*keys, F.col("t.cols").alias("signature"), F.col("t.table_idx").alias("tables"))
+
+
 def document_signatures(catalog: DataFrame) -> DataFrame:
-    """Per document: the table_idx-ordered list of its tables' trimmed column names."""
-    trimmed = catalog.select(
-        "doc_id", "table_idx", F.transform("columns", trim_ws).alias("cols")
-    )
-    return trimmed.groupBy("doc_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("table_idx", "cols"))), lambda t: t["cols"]).alias("signature")
-    )
+    """Per document: its tables and the table_idx-ordered list of their trimmed column names."""
+    return _signatures(catalog, ["doc_id"])
+
+
+def source_signatures(sources: DataFrame) -> DataFrame:
+    """Per expected source (model_id, source_idx), the same of the tables it must have."""
+    return _signatures(sources.dropDuplicates(["model_id", "source_idx", "table_idx"]), ["model_id", "source_idx"])
 
 
 def match_schema(sources: DataFrame, catalog: DataFrame) -> DataFrame:
     """Bind each expected source to the smallest document with the same tables and column names.
 
-    ``sources`` holds (model_id, source_idx, table_idx, columns).  Signatures are
-    compared by an equi-join, so every document is checked against every source
-    without pairing them one by one.
+    ``sources`` holds (model_id, source_idx, table_idx, columns).  Documents are first
+    counted per signature, so a source meets one row however many documents match it.
     """
-    expected = sources.dropDuplicates(["model_id", "source_idx", "table_idx"]).select(
-        "model_id", "source_idx", "table_idx",
-        F.transform("columns", trim_ws).alias("cols"),
-    )
-    wanted = expected.groupBy("model_id", "source_idx").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("table_idx", "cols"))), lambda t: t["cols"]).alias("signature")
-    )
-    docs = document_signatures(catalog)
-    hits = wanted.join(docs, "signature", "left")
-    return hits.groupBy("model_id", "source_idx").agg(
-        F.min("doc_id").alias("doc_id"), F.count("doc_id").alias("n_matches")
-    )
+    docs = document_signatures(catalog).groupBy("signature").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_matches"))
+    hits = source_signatures(sources).join(docs, "signature", "left")
+    return hits.select("model_id", "source_idx", "doc_id", F.coalesce("n_matches", F.lit(0)).alias("n_matches"))
