@@ -7,6 +7,7 @@ joined with, so their number has no limit.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
@@ -16,10 +17,12 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kpiforge.functions.numbers import without_nan
 from kpiforge.operators.filters import col, require_columns
 from kpiforge.operators.ordering import global_rank
 
@@ -41,19 +44,48 @@ def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column", "value", (F.col("_r") - 1).cast("int").alias("slot"))
 
 
+def _with_slots(df: DataFrame, text: Sequence[str], levels: DataFrame) -> DataFrame:
+    """``df`` with the slot of each text column's level: ``_slot0``, ``_slot1`` and so on."""
+    rows = df
+    for i, c in enumerate(text):
+        own = levels.where(F.col("column") == i).select(F.col("value").alias(f"_value{i}"), F.col("slot").alias(f"_slot{i}"))
+        rows = rows.join(own, col(c).cast("string").eqNullSafe(F.col(f"_value{i}"))).drop(f"_value{i}")
+    return rows
+
+
 def with_features(df: DataFrame, text: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """``df`` with ``features``: one slot per level of every text column, then the numbers unscaled."""
     levels = category_levels(df, text)
     width = levels.count()
-    rows, parts, end = df, [], F.lit(0)
-    for i, c in enumerate(text):
+    parts, end = [], F.lit(0)
+    for i in range(len(text)):
         name = f"_slot{i}"
-        own = levels.where(F.col("column") == i).select(F.col("value").alias(f"_value{i}"), F.col("slot").alias(name))
-        rows = rows.join(own, col(c).cast("string").eqNullSafe(F.col(f"_value{i}"))).drop(f"_value{i}")
         parts += [F.array_repeat(F.lit(0.0), F.col(name) - end), F.array(F.lit(1.0))]
         end = F.col(name) + 1
     parts += [F.array_repeat(F.lit(0.0), F.lit(width) - end), F.array(*[col(c).cast("double") for c in numeric])]
-    return rows.select(*[col(c) for c in df.columns], F.concat(*parts).alias("features"))
+    return _with_slots(df, text, levels).select(*[col(c) for c in df.columns], F.concat(*parts).alias("features"))
+
+
+def with_sparse_features(df: DataFrame, text: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """The same ``features`` as a sparse vector, whose size doesn't grow with the number of levels.
+
+    A missing number counts as the column's mean; a further feature tells where it was missing.
+    """
+    levels = category_levels(df, text)
+    first = {r.column: r.slot for r in levels.groupBy("column").agg(F.min("slot").alias("slot")).collect()}  # a row per column
+    numbers = {f"_number{i}": without_nan(col(c)) for i, c in enumerate(numeric)}
+    means = df.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(name) for name, c in numbers.items()]).first()
+    with_gaps = [i for i, c in enumerate(numeric) if df.where(without_nan(col(c)).isNull()).limit(1).count()]
+    slots = [f"_slot{i}" for i in range(len(text))]
+    rows = _with_slots(df, text, levels).withColumns(
+        {f"_slot{i}": (F.col(f"_slot{i}") - first.get(i, 0)).cast("double") for i in range(len(text))}
+        | {name: F.coalesce(c, F.lit(means[name])) for name, c in numbers.items()}
+        | {f"_gap{i}": numbers[f"_number{i}"].isNull().cast("double") for i in with_gaps}
+    )
+    encoder = OneHotEncoder(inputCols=slots, outputCols=[f"_hot{i}" for i in range(len(text))], dropLast=False)
+    parts = [*encoder.getOutputCols(), *numbers, *[f"_gap{i}" for i in with_gaps]]
+    encoded = VectorAssembler(inputCols=parts, outputCol="features").transform(encoder.fit(rows).transform(rows))
+    return encoded.select(*[col(c) for c in df.columns], "features")
 
 
 def encode_features(df: DataFrame, key: str, text: Sequence[str], numeric: Sequence[str]) -> DataFrame:
@@ -118,21 +150,59 @@ def training_partitions(spark, n_rows: int, kind: str) -> int:
 def fit_and_predict(data: DataFrame, kind: str) -> DataFrame:
     """Train on rows with ``is_test`` false and predict the held-out rows.
 
-    ``data`` holds (features array<double>, label_idx int, is_test boolean).
+    ``data`` holds (features vector, label_idx int, is_test boolean).
     Returns (label_idx, prediction) for the test rows.
     """
-    prepared = data.select(
-        array_to_vector("features").alias("features"), F.col("label_idx").cast("double").alias("label"), "is_test"
-    )
+    prepared = data.select("features", F.col("label_idx").cast("double").alias("label"), "is_test").persist(StorageLevel.MEMORY_AND_DISK)
     train = prepared.where(~F.col("is_test")).drop("is_test")
     n_train = train.count()
     train = train.repartition(training_partitions(data.sparkSession, n_train, kind)).persist(StorageLevel.MEMORY_AND_DISK)
     test = prepared.where(F.col("is_test"))
     model = make_model(kind, n_train).setFeaturesCol("features").setLabelCol("label")
     fitted = model.fit(train)
+    train.unpersist()
     return fitted.transform(test).select(F.col("label").alias("actual_idx"), F.col("prediction").alias("predicted_idx"))
 
 
+FOLDS = 2
+
+
+def score_unseen(df: DataFrame, key: str, label: str, text: Sequence[str], numeric: Sequence[str]) -> DataFrame:
+    """A label and its probability for every row, from a model that wasn't trained on it.
+
+    Rows without a label are predicted by a model of all labelled ones.  Labelled rows
+    are dealt into folds by the rank of their hashed key, and each fold is predicted by
+    a model of the others, so neither row order nor partitioning has a say.  Rows of one
+    key stay together.  Returns ``key``, is_open, predicted and confidence.
+    """
+    keys = df.where(col(label).isNotNull()).select(col(key).alias("_key")).distinct()
+    ranked = global_rank(keys, [F.xxhash64("_key"), F.col("_key")], name="_rank")
+    if ranked.count() < FOLDS:
+        raise ValueError(f"at least {FOLDS} rows with a known {label} are needed")
+    labels = encode_labels(df, label).select(F.col("label").alias("_label"), (F.col("label_idx") + 1).alias("_index"))
+    folds = ranked.select("_key", (F.col("_rank") % FOLDS).cast("int").alias("_fold"))
+    rows = with_sparse_features(df, text, numeric)
+    rows = rows.join(labels, col(label) == F.col("_label"), "left").join(folds, col(key) == F.col("_key"), "left").select(
+        col(key).alias(key), "features", F.col("_index").cast("double").alias("_index"), F.when(F.col("_index").isNotNull(), F.col("_fold")).alias("_fold")
+    )
+    # Fits read their rows many times.
+    n_rows = rows.count()
+    rows = rows.repartition(training_partitions(df.sparkSession, n_rows, "logistic")).persist(StorageLevel.MEMORY_AND_DISK)
+    known, scored = rows.where("_index IS NOT NULL"), []
+    for fold in (None, *range(FOLDS)):
+        train, unseen = (known, rows.where("_index IS NULL")) if fold is None else (known.where(F.col("_fold") != fold), known.where(F.col("_fold") == fold))
+        if unseen.isEmpty():
+            continue
+        # Labels count from 1, since a fit needs two classes; class 0 has no rows and no probability.
+        model = LogisticRegression(family="multinomial", regParam=1.0 / train.count(), maxIter=200, featuresCol="features", labelCol="_index")
+        found = model.fit(train).transform(unseen)
+        scored.append(found.select(
+            key, F.lit(fold is None).alias("is_open"), F.col("prediction").cast("int").alias("_index"), F.array_max(vector_to_array("probability")).alias("confidence")
+        ))
+    return reduce(DataFrame.unionByName, scored).join(labels, "_index").select(key, "is_open", F.col("_label").alias("predicted"), "confidence")
+
+
+
 def confusion_matrix(pairs: DataFrame) -> DataFrame:
     """Counts per (actual, predicted) pair of labels."""
     return pairs.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))

@@ -15,19 +15,21 @@ only a small matrix per series is solved.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiforge.functions.numbers import without_nan
 from kpiforge.functions.time import days_since_epoch
 from kpiforge.operators.grouped import spread_apply
-from kpiforge.operators.series import detect_frequency, future_calendar
+from kpiforge.operators.ordering import positions_within
+from kpiforge.operators.series import detect_frequency, future_calendar, linear_fit
 
 # ---- boosted trees ---------------------------------------------------------
 
@@ -221,11 +223,14 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda u, v: u * v), F.lit(0.0), lambda acc, w: acc + w)
 
 
-def forecast_seasonal(df: DataFrame, key: str, ts: str, y: str, periods: int = 12) -> DataFrame:
-    """History and ``periods`` future instants per series with at least two distinct instants, and their fit."""
+def forecast_seasonal(df: DataFrame, key: str, ts: str, y: str, periods: int = 12, at: DataFrame | None = None) -> DataFrame:
+    """History and ``periods`` future instants per series with at least two distinct instants, and their fit.
+
+    ``at`` (key, ds, is_future) asks for other instants instead.
+    """
     # One row per series, reused by the calendar, the setup and the fits.
     freqs = detect_frequency(df, key, ts).persist(StorageLevel.MEMORY_AND_DISK)
-    calendar = future_calendar(df, key, ts, periods, frequencies=freqs)
+    calendar = at if at is not None else future_calendar(df, key, ts, periods, frequencies=freqs)
     pts = df.select(key, F.col(ts).alias("ds"), without_nan(y).alias("y")).where(F.col("y").isNotNull())
     means = pts.groupBy(key, "ds").agg(F.avg("y").alias("y"))
     spans = df.groupBy(key).agg(
@@ -270,3 +275,39 @@ def forecast_seasonal(df: DataFrame, key: str, ts: str, y: str, periods: int = 1
     season = F.coalesce(_dot(F.col("_season_x"), F.col("_bs")), F.lit(0.0))
     y_hat = F.when(F.col("_bt").isNull(), F.col("y_mean")).otherwise(trend * (F.lit(1.0) + season) * F.col("y_scale"))
     return rows.select(key, "ds", "is_future", F.coalesce(y_hat, F.lit(0.0)).alias("y_hat"))
+
+
+# ---- comparison ------------------------------------------------------------
+
+LEAST_POINTS = 12
+HELD_OUT = 5  # one in so many points, the latest ones
+
+
+def compare_forecasts(df: DataFrame, key: str, ts: str, y: str) -> DataFrame:
+    """Mean absolute error of each method on the latest fifth of every series, from models of the earlier part.
+
+    Points are the means of distinct instants; series with fewer than LEAST_POINTS give
+    nothing.  Columns: ``key``, method, n_test, mae and best, true for the smallest error.
+    """
+    value = without_nan(y)
+    points = df.where(value.isNotNull()).groupBy(key, F.col(ts).alias("ds")).agg(F.avg(value).alias("y"))
+    counts = points.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_POINTS)
+    placed = positions_within(points.join(counts, key), [key], ["ds"]).withColumn("held_out", F.col("pos") >= F.col("n") - F.floor(F.col("n") / HELD_OUT))
+    placed = placed.select(key, "ds", "y", "held_out").persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = placed.where("NOT held_out").drop("held_out"), placed.where("held_out").drop("held_out")
+
+    x = days_since_epoch("ds")
+    fit = linear_fit(train.withColumn("x", x), [key], "x", "y").select(key, "a", "b")
+    linear = test.join(fit, key).select(key, "ds", "y", (F.col("a") + F.col("b") * x).alias("y_hat"))
+    # Trees are flat beyond the last instant they have seen, which is before all held-out ones.
+    beyond = forecast_boosted(train, key, "ds", "y", n_points=2).where("point = 1").select(key, "y_hat")
+    boosted = test.join(beyond, key).select(linear.columns)
+    ahead = forecast_seasonal(train, key, "ds", "y", at=test.select(key, "ds", F.lit(True).alias("is_future")))
+    seasonal = test.join(ahead.select(key, "ds", "y_hat"), [key, "ds"]).select(linear.columns)
+
+    methods = {"linear": linear, "boosted": boosted, "seasonal": seasonal}
+    every = reduce(DataFrame.unionByName, [rows.withColumn("method", F.lit(name)) for name, rows in methods.items()])
+    errors = every.groupBy(key, "method").agg(F.count("*").cast("int").alias("n_test"), F.avg(F.abs(F.col("y") - F.col("y_hat"))).alias("mae"))
+    # Three rows per series.
+    order = Window.partitionBy(key).orderBy("mae", "method")
+    return errors.withColumn("best", F.row_number().over(order) == 1)

@@ -118,3 +118,10 @@ def series_seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from kpiforge.operators.forecast import forecast_seasonal
 
     return forecast_seasonal(points(spark, folder), SERIES_KEY, "ds", "y", periods=FUTURE_PERIODS)
+
+
+def series_forecast_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the linear, boosted and seasonal forecast on the latest fifth of every series, and the best of them."""
+    from kpiforge.operators.forecast import compare_forecasts
+
+    return compare_forecasts(points(spark, folder), SERIES_KEY, "ds", "y")
