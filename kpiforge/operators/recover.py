@@ -346,3 +346,31 @@ def match_schema(sources: DataFrame, catalog: DataFrame) -> DataFrame:
     docs = document_signatures(catalog).groupBy("signature").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_matches"))
     hits = source_signatures(sources).join(docs, "signature", "left")
     return hits.select("model_id", "source_idx", "doc_id", F.coalesce("n_matches", F.lit(0)).alias("n_matches"))
+
+
+def explain_mismatch(sources: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For every table of a document that matches no source: the most similar expected table, and how they differ.
+
+    Similarity is the share of common names among all names of both tables.  Tables are
+    compared once per list of columns, however many documents have it.
+    """
+    wanted = source_signatures(sources).select("signature").distinct()
+    unmatched = document_signatures(catalog).join(wanted, "signature", "left_anti").select("doc_id")
+    names = F.transform("columns", trim_ws)
+    tables = catalog.join(unmatched, "doc_id", "left_semi").select("doc_id", "table_idx", names.alias("names"))
+    lists = tables.select("names").distinct()
+    expected = sources.dropDuplicates(["model_id", "source_idx", "table_idx"]).select(
+        "model_id", "source_idx", F.col("table_idx").alias("expected_idx"), F.array_distinct(names).alias("expected")
+    )
+    key = ["model_id", "source_idx", "expected_idx"]
+    shared = lists.select("names", F.explode(F.array_distinct("names")).alias("name")).join(
+        expected.select(*key, F.size("expected").alias("n_expected"), F.explode("expected").alias("name")), "name"
+    ).groupBy("names", *key, "n_expected").agg(F.count("*").alias("n"))
+    similarity = F.col("n") / (F.size(F.array_distinct("names")) + F.col("n_expected") - F.col("n"))
+    best = shared.withColumn("similarity", similarity).groupBy("names").agg(
+        F.min_by(F.struct("similarity", *key), F.struct(-F.col("similarity"), *key)).alias("b")
+    ).select("names", "b.*").join(expected, key)
+    return tables.join(best, "names", "left").select(
+        "doc_id", "table_idx", *key, F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+        F.array_except("expected", "names").alias("missing"), F.when(F.col("expected").isNotNull(), F.array_except("names", "expected")).alias("extra"),
+    )
