@@ -15,7 +15,9 @@ def graph_parts(models: DataFrame) -> DataFrame:
     """(model_id, nodes array<string>, edges) from a JSON text whose value is the JSON of [nodes, edges]."""
     inner = F.from_json(F.concat(F.lit('{"v":'), F.col("graph"), F.lit("}")), "struct<v:string>")["v"]
     pair = F.from_json(inner, "array<string>")
-    return models.select(
+    # Any JSON value can be read as text, so a graph that is no string has to be told apart.
+    quoted = models.where(F.ltrim("graph").startswith('"'))
+    return quoted.select(
         "model_id",
         F.from_json(F.get(pair, 0), "array<string>").alias("nodes"),
         F.from_json(F.get(pair, 1), EDGE_FIELDS).alias("edges"),

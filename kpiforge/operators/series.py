@@ -147,10 +147,8 @@ def forecast_linear(
     """Linear fit per key evaluated on ``n`` grid points from the first x to the last x plus ``horizon``."""
     usable = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     fit = linear_fit(usable, keys, x, y)
-    grid = prediction_grid(fit, keys, n, horizon, name=x_name)
-    return grid.join(fit.select(*keys, "a", "b"), list(keys)).select(
-        *keys, "point", x_name, (F.col("a") + F.col("b") * F.col(x_name)).alias(y_name)
-    )
+    grid = prediction_grid(fit, [*keys, "a", "b"], n, horizon, name=x_name)
+    return grid.select(*keys, "point", x_name, (F.col("a") + F.col("b") * F.col(x_name)).alias(y_name))
 
 
 def add_days(df: DataFrame, ts: str, name: str = "x_days") -> DataFrame:

@@ -1,8 +1,8 @@
 """Decode documents continuously as files arrive, restartable from a checkpoint.
 
 The stream reads document rows from Parquet files in a folder, decodes each
-micro-batch exactly as the batch ingestion does, and appends outcome rows to a
-Parquet file sink.  The sink's commit log and the stream checkpoint make a
+micro-batch exactly as the batch ingestion does, and appends raw grids and outcome
+rows to a Parquet file sink, split by kind.  The sink's commit log and the stream checkpoint make a
 restart neither lose a file nor write any (doc_id, member) twice.
 """
 
@@ -34,9 +34,10 @@ def start_ingestion(
     available_now: bool = True, files_per_batch: int = 100,
 ) -> StreamingQuery:
     """Start the ingestion stream; with ``available_now`` it stops once every present file is done."""
-    outcomes = documents.ingest_documents(document_stream(spark, folder, pattern, files_per_batch))
+    decoded = documents.decode_documents(document_stream(spark, folder, pattern, files_per_batch)).drop("document")
     writer = (
-        outcomes.writeStream.format("parquet")
+        decoded.writeStream.format("parquet")
+        .partitionBy("kind")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -47,4 +48,9 @@ def start_ingestion(
 
 def ingested(spark: SparkSession, out: str) -> DataFrame:
     """Committed outcome rows of the sink (files of unfinished batches are ignored)."""
-    return spark.read.schema(documents.OUTCOME_SCHEMA).parquet(out)
+    return documents.outcomes(spark.read.schema(documents.DECODED_SCHEMA).parquet(out))
+
+
+def ingested_grids(spark: SparkSession, out: str) -> DataFrame:
+    """Committed raw grid rows of the sink."""
+    return documents.grids(spark.read.schema(documents.DECODED_SCHEMA).parquet(out))

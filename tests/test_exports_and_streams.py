@@ -119,3 +119,21 @@ def test_upsert_stream_keeps_one_row_per_key(spark, odd_dir):
     assert target.count() == want.count()
     assert target.select("doc_id", "row_idx").distinct().count() == target.count()
     assert target.exceptAll(want).count() == 0
+
+
+def test_later_loads_replace_rows_and_touch_only_their_buckets(spark, odd_dir, tmp_path):
+    """Two loads with one key in common, a load that stops before its commit, and one that is repeated."""
+    rows = spark.read.parquet(f"{odd_dir}/bulletin_rows.parquet").dropDuplicates(["doc_id", "row_idx"]).limit(300).persist()
+    target, later = str(tmp_path), "timestamp_ntz'2030-01-01'"
+    spark.createDataFrame([], upsert.COMMIT_SCHEMA).write.parquet(f"{target}/commits")
+    upsert.merge_load(target, rows, 0)
+    first = upsert.committed_paths(spark, target)
+    one = rows.orderBy("doc_id", "row_idx").limit(1).withColumns({"area": F.lit("new"), "loaded_at": F.expr(later)})
+    rows.limit(5).withColumn("bucket", F.lit(0)).write.parquet(f"{target}/data/batch=1-stopped")
+    for _ in range(2):
+        upsert.merge_load(target, one, 1)
+    second = upsert.committed_paths(spark, target)
+    assert len(first) > 1 and sum(first[b] != second[b] for b in first) == 1
+    got = upsert.target_table(spark, target)
+    assert got.count() == rows.count() and got.where("area = 'new'").count() == 1
+    assert got.exceptAll(rows).count() == 1

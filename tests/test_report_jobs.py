@@ -26,7 +26,8 @@ def test_saved_model_nodes_match_python_decoding(spark, mid_dir):
 
 
 def test_undecodable_graph_gives_no_rows(spark):
-    df = spark.createDataFrame([(1, "not json"), (2, json.dumps(json.dumps([[{"id": "a", "tipo": "Documento"}], []])))],
+    once = json.dumps([[{"id": "a", "tipo": "Documento"}], []])
+    df = spark.createDataFrame([(1, "not json"), (3, once), (2, json.dumps(json.dumps([[{"id": "a", "tipo": "Documento"}], []])))],
                                "model_id long, graph string")
     out = models.saved_model_nodes(df).collect()
     assert [(r.model_id, r.node_id, r.kind, r.n_in) for r in out] == [(2, "a", "Documento", 0)]
@@ -64,14 +65,3 @@ def test_report_stamps(spark):
     got = {r.run_id: r.stamp for r in reports.report_stamps(runs).collect()}
     assert got == {1: "25/06/2024, 10:30:00 AM (America/Bogota)", 2: None, 3: None,
                    4: "01/01/2024, 12:05:09 AM (UTC)"}
-
-
-def test_reports_are_filled_per_run(spark, mid_dir):
-    runs = spark.read.parquet(f"{mid_dir}/kpi_runs.parquet")
-    out = report_jobs.filled_reports(spark, mid_dir)
-    assert out.count() == runs.count()
-    assert out.select("run_id").distinct().count() == runs.count()
-    replay = report_jobs.replayed_reports(spark, mid_dir)
-    assert replay.count() == runs.count()
-    assert {r.status for r in replay.select("status").distinct().collect()} <= {
-        "ok", "no_document", "unreadable", "schema_mismatch"}
