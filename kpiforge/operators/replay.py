@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiforge.functions.numbers import extract_number, to_number
+from kpiforge.functions.numbers import WHITE_SPACE, extract_number, to_number
 
 # Operations that saved models name, and what each does to its parent's table.
 RECOVER = "Recuperar_num_corruptos"
@@ -38,7 +39,7 @@ FILE = ["file_id", "sent"]
 NODE = [*FILE, "model_id", "node_id"]
 CELL = "struct<name:string,text:string,num:double>"
 ROWS = f"file_id long, sent boolean, model_id long, node_id string, pos long, cells array<{CELL}>"
-STATE = "file_id long, sent boolean, model_id long, node_id string, names array<string>"
+FAILED = -1
 
 
 def named_cells(names: Column, cells: Column) -> Column:
@@ -65,39 +66,58 @@ def cell_number(c: Column) -> Column:
     return F.coalesce(c["num"], to_number(c["text"]))
 
 
-def node_levels(nodes: DataFrame) -> DataFrame:
-    """``nodes`` with their ``level``: 0 works on a submitted table, others one above their parent.
-
-    Copies of a node count once; nodes without a way to a table are left out.
+def _result_names(node: dict, names: list[str], broken: set[str]) -> list[str] | None:
+    """Column names of a node's result, given those of its parent; None if it can't be applied."""
+    operation, columns, aggregates = node["operation"], node["columns"] or [], node["aggregates"] or []
+    if not columns or not {*columns, *(a["column"] for a in aggregates)} <= {*names}:
+        return None
+    if operation == FILTER:
+        known = node["operator"] in COMPARISONS or node["operator"] in PATTERNS and node["value"] not in broken
+        return names if known and node["value"] is not None and len(columns) == 1 else None
+    if operation == GROUP:
+        suffixes = [SUFFIXES.get((a["operation"] or "").lower()) for a in aggregates]
+        return None if None in suffixes else [*columns, *(f"{a['column']}_{suffix}" for a, suffix in zip(aggregates, suffixes))]
+    if operation == LINE or operation in CHARTS:
+        return columns if len(columns) == 2 and (operation in CHARTS or node["horizon"] is not None) else None
+    if operation == DESCRIBE:
+        return ["stat", *columns]
+    return names if operation in OPERATIONS else None
+
+
+def plan_nodes(nodes: DataFrame, sources: DataFrame) -> DataFrame:
+    """The nodes that can be applied, with their ``level``, the ``root`` source they stem from, and ``groups`` above them.
+
+    All files of a model give the same columns, so this takes saved models only.  Level
+    0 works on a submitted table, others one above their parent.  Copies of a node count
+    once.  A node that names a column its table lacks or has unknown parameters is left
+    out, with those below.
     """
-    nodes = nodes.dropDuplicates(["model_id", "node_id"]).withColumns(
-        {"columns": F.coalesce("columns", F.array().cast("array<string>")), "aggregates": F.coalesce("aggregates", F.expr("array()"))}
-    )
-    level = nodes.where("parent_id IS NULL").withColumn("level", F.lit(0)).checkpoint()
-    found = []
-    while not level.isEmpty():
-        found.append(level)
-        parents = level.select("model_id", F.col("node_id").alias("parent_id"))
-        level = nodes.join(parents, ["model_id", "parent_id"]).select(nodes.columns).withColumn("level", F.lit(len(found))).checkpoint()
-    return reduce(DataFrame.unionByName, found) if found else level
-
-
-def usable_nodes(spark: SparkSession, nodes: DataFrame) -> DataFrame:
-    """Nodes whose parameters make sense, whatever table they get."""
-    patterns = nodes.where(F.col("operator").isin(*PATTERNS)).select("value").distinct()
-    broken = [r.value for r in patterns.collect() if r.value is None or not _compiles(spark, r.value)]  # of saved models only
-    filtered = F.col("operator").isin(*COMPARISONS, *PATTERNS) & F.col("value").isNotNull() & (F.size("columns") == 1)
-    if broken:
-        filtered &= ~(F.col("operator").isin(*PATTERNS) & F.col("value").isin(*[b for b in broken if b is not None]))
-    operation = F.col("operation")
-    fits = (
-        F.when(operation == FILTER, filtered)
-        .when(operation == GROUP, (F.size("columns") > 0) & F.forall("aggregates", lambda a: F.lower(a["operation"]).isin(*SUFFIXES)))
-        .when(operation == LINE, (F.size("columns") == 2) & F.col("horizon").isNotNull())
-        .when(operation.isin(*CHARTS), F.size("columns") == 2)
-        .otherwise(operation.isin(*OPERATIONS) & (F.size("columns") > 0))
+    spark = nodes.sparkSession
+    patterns = nodes.where(F.col("operator").isin(*PATTERNS) & F.col("value").isNotNull()).select("value").distinct()
+    broken = {r.value for r in patterns.collect() if not _compiles(spark, r.value)}  # of saved models only
+
+    def plan(own: pa.Table, tables: pa.Table) -> pa.Table:
+        given = {(t["source_idx"], t["table_idx"]): [c.strip(WHITE_SPACE) for c in t["columns"]] for t in tables.to_pylist()}
+        below: dict[str | None, dict[str, dict]] = {}
+        for n in own.to_pylist():
+            below.setdefault(n["parent_id"], {})[n["node_id"]] = n
+        todo = [(n, 0, n["source_idx"], [], given.get((n["source_idx"], n["table_idx"]))) for n in below.get(None, {}).values()]
+        found = []
+        while todo:
+            n, level, root, groups, names = todo.pop()
+            names = names and _result_names(n, names, broken)
+            if not names:
+                continue
+            found.append({"model_id": n["model_id"], "node_id": n["node_id"], "level": level, "root": root, "groups": groups})
+            groups = [*groups, n["node_id"]] if n["operation"] == GROUP else groups
+            todo += [(child, level + 1, root, groups, names) for child in below.get(n["node_id"], {}).values()]
+        return pa.Table.from_pylist(found, schema)
+
+    schema = pa.schema([("model_id", pa.int64()), ("node_id", pa.string()), ("level", pa.int32()), ("root", pa.int32()), ("groups", pa.list_(pa.string()))])
+    placed = nodes.groupBy("model_id").cogroup(sources.groupBy("model_id")).applyInArrow(
+        plan, "model_id long, node_id string, level int, root int, groups array<string>"
     )
-    return nodes.where(F.coalesce(fits, F.lit(False)))
+    return placed.join(nodes.dropDuplicates(["model_id", "node_id"]), ["model_id", "node_id"])
 
 
 def _compiles(spark: SparkSession, pattern: str) -> bool:
@@ -180,8 +200,8 @@ def _sorted(rows: DataFrame, width: int) -> DataFrame:
     return keyed.withColumn("pos", _positions([*order, F.col("pos")])).select(*NODE, "pos", "cells")
 
 
-def _grouped(rows: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Aggregates per group, in order of the keys, and the nodes that asked for sums of text."""
+def _grouped(rows: DataFrame, width: int) -> DataFrame:
+    """Aggregates per group, in order of the keys; a node that asked for sums of text only has a row at FAILED."""
     keyed = rows.withColumn("_key", _values(F.col("columns")))
     asked = keyed.select(*NODE, "columns", "_key", "cells", F.posexplode_outer("aggregates").alias("i", "a"))
     value = F.get(F.filter("cells", lambda c: c["name"] == F.col("a.column")), F.lit(0))
@@ -204,7 +224,7 @@ def _grouped(rows: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     order = [F.get("_key", F.lit(i))[part].asc_nulls_last() for i in range(width) for part in ("num", "text")]
     failed = per_group.where("bad").select(*NODE).distinct()
     out = per_group.select(*NODE, _positions(order).alias("pos"), F.concat(keys, F.col("more.c")).alias("cells"))
-    return out.join(failed, NODE, "left_anti"), failed
+    return out.join(failed, NODE, "left_anti").unionByName(failed.select(*NODE, F.lit(FAILED).alias("pos"), F.lit(None).cast(f"array<{CELL}>").alias("cells")))
 
 
 def _described(ready: DataFrame, rows: DataFrame) -> DataFrame:
@@ -245,64 +265,44 @@ def _lines(rows: DataFrame) -> DataFrame:
     return grid.select(*NODE, F.col("pos").cast("long"), F.array(*cells).alias("cells"))
 
 
-def _result_names() -> Column:
-    """Column names of a node's result."""
-    suffix = F.create_map(*[F.lit(x) for pair in SUFFIXES.items() for x in pair])
-    added = F.transform("aggregates", lambda a: F.concat_ws("_", a["column"], suffix[F.lower(a["operation"])]))
-    operation = F.col("operation")
-    return (
-        F.when(operation == GROUP, F.concat("columns", added))
-        .when(operation == DESCRIBE, F.concat(F.array(F.lit("stat")), "columns"))
-        .when(operation.isin(LINE, *CHARTS), F.col("columns"))
-        .otherwise(F.col("names"))
-    )
-
-
 def replay_nodes(nodes: DataFrame, tables: DataFrame, rows: DataFrame, out: str) -> DataFrame:
-    """The result rows of every node that can be applied, written below ``out`` level by level.
+    """The result rows of every node, written below ``out`` level by level.
 
-    ``nodes`` come from :func:`node_levels`.  ``tables`` (file_id, sent, model_id,
-    source_idx, table_idx, names) are the tables that files give to models; ``rows``
-    adds pos and cells.  Returned: file_id, sent, model_id, node_id, pos (in order,
-    with gaps) and cells with their names.  A node that names a column its table
-    lacks, sums up text or has unknown parameters gives nothing, nor do those below.
+    ``nodes`` come from :func:`plan_nodes`.  ``tables`` (file_id, sent, model_id,
+    source_idx) tells which sources each file has; ``rows`` adds table_idx, pos and
+    cells.  Returned: file_id, sent, model_id, node_id, pos (in order, with gaps) and
+    cells with their names.  A node that sums up text gives nothing, nor do those below.
     """
     spark = nodes.sparkSession
-    usable = usable_nodes(spark, nodes).checkpoint()
-    at = {r.level: r for r in usable.groupBy("level").agg(F.collect_set("operation").alias("operations"), F.max(F.size("columns")).alias("width")).collect()}
-    needed = F.array_union("columns", F.transform("aggregates", lambda a: a["column"]))
-    keys = ["model_id", "source_idx", "table_idx"]
-    state = rows_so_far = None
-    level = 0
-    while level in at:
-        step = usable.where(F.col("level") == level)
-        if level == 0:
-            ready, parents = tables.join(step, keys), rows.drop("names")
-            link = [*FILE, *keys]
+    nodes = nodes.withColumn("aggregates", F.coalesce("aggregates", F.expr("array()"))).checkpoint()
+    at = {r.level: r for r in nodes.groupBy("level").agg(F.collect_set("operation").alias("operations"), F.max(F.size("columns")).alias("width")).collect()}
+    written: list[str] = []
+    while len(written) in at:
+        here = at[len(written)]
+        step = nodes.where(F.col("level") == len(written))
+        if written:
+            above = spark.read.schema(ROWS).parquet(written[-1]).where(F.col("pos") != FAILED)
+            given = above.withColumnRenamed("node_id", "parent_id").join(step, ["model_id", "parent_id"])
         else:
-            above = [*FILE, "model_id", F.col("node_id").alias("parent_id")]
-            ready = state.select(*above, "names").join(step, ["model_id", "parent_id"])
-            parents, link = rows_so_far.select(*above, "pos", "cells"), [*FILE, "model_id", "parent_id"]
-        ready = ready.where(F.size(F.array_except(needed, F.col("names"))) == 0)
-        given = parents.join(ready, link)
-        some = lambda *operations: given.where(F.col("operation").isin(*operations))
-        steps = {
-            DISTINCT: lambda: _distinct(some(DISTINCT)),
-            SORT: lambda: _sorted(some(SORT), at[level].width),
-            DESCRIBE: lambda: _described(ready.where(F.col("operation") == DESCRIBE), some(DESCRIBE)),
-            LINE: lambda: _lines(some(LINE)),
-        }
-        results, new_state = [_row_wise(some(*ROW_WISE))], ready.select(*NODE, _result_names().alias("names"))
-        if GROUP in at[level].operations:
-            grouped, failed = _grouped(some(GROUP), at[level].width)
-            results.append(grouped)
-            new_state = new_state.join(failed, NODE, "left_anti")
-        results += [make() for operation, make in steps.items() if operation in at[level].operations]
-        reduce(DataFrame.unionByName, results).write.parquet(f"{out}/rows/level={level}")
-        new_state.write.parquet(f"{out}/state/level={level}")
-        rows_so_far = spark.read.schema(ROWS).parquet(f"{out}/rows/level={level}")
-        state = spark.read.schema(STATE).parquet(f"{out}/state/level={level}")
-        level += 1
-    if not level:
+            given = rows.join(step, ["model_id", "source_idx", "table_idx"])
+        results = []
+        if set(ROW_WISE) & set(here.operations):
+            results.append(_row_wise(given.where(F.col("operation").isin(*ROW_WISE))))
+        for operation, result in ((DISTINCT, _distinct), (LINE, _lines)):
+            if operation in here.operations:
+                results.append(result(given.where(F.col("operation") == operation)))
+        for operation, result in ((SORT, _sorted), (GROUP, _grouped)):
+            if operation in here.operations:
+                results.append(result(given.where(F.col("operation") == operation), here.width))
+        if DESCRIBE in here.operations:
+            asked = tables.withColumnRenamed("source_idx", "root").join(step.where(F.col("operation") == DESCRIBE), ["model_id", "root"])
+            if written:
+                failed = spark.read.schema(ROWS).parquet(*written).where(F.col("pos") == FAILED)
+                same = [asked[c] == failed[c] for c in (*FILE, "model_id")]
+                asked = asked.join(failed, [*same, F.array_contains(asked["groups"], failed["node_id"])], "left_anti")
+            results.append(_described(asked, given.where(F.col("operation") == DESCRIBE)))
+        written.append(f"{out}/level={len(written)}")
+        reduce(DataFrame.unionByName, results).write.parquet(written[-1])
+    if not written:
         return spark.createDataFrame([], ROWS)
-    return spark.read.schema(ROWS).parquet(*[f"{out}/rows/level={i}" for i in range(level)])
+    return spark.read.schema(ROWS).parquet(*written).where(F.col("pos") != FAILED)
