@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NODE_FIELDS = (
-    "struct<id:string,tipo:string,proceso:string,type:string,archivo:string,asociaciones:map<string,string>>"
+    "struct<id:string,tipo:string,proceso:string,type:string>"
 )
 EDGE_FIELDS = "array<struct<from:string,to:string>>"
 
@@ -38,26 +38,8 @@ def saved_model_nodes(models: DataFrame) -> DataFrame:
         F.col("n.id").alias("node_id"),
         F.col("n.tipo").alias("kind"),
         F.coalesce(F.col("n.proceso"), F.col("n.type")).alias("operation"),
-        F.col("n.archivo").alias("template_name"),
-        F.col("n.asociaciones").alias("associations"),
     )
     return out.join(incoming, ["model_id", "node_id"], "left").select(
-        "model_id", "node_id", "kind", "operation", "template_name", "associations",
+        "model_id", "node_id", "kind", "operation",
         F.coalesce(F.col("n_in"), F.lit(0)).cast("int").alias("n_in"),
     )
-
-
-def model_templates(models: DataFrame) -> DataFrame:
-    """(model_id, template_name) from each model's report node."""
-    nodes = saved_model_nodes(models)
-    return nodes.where((F.col("kind") == "InformeKPI") & F.col("template_name").isNotNull()).groupBy("model_id").agg(
-        F.min("template_name").alias("template_name")
-    )
-
-
-def model_associations(models: DataFrame) -> DataFrame:
-    """(model_id, field, kind) from the field-to-kind map kept in each model's report node."""
-    nodes = saved_model_nodes(models).where((F.col("kind") == "InformeKPI") & F.col("associations").isNotNull())
-    return nodes.select("model_id", F.explode("associations").alias("field", "kind")).dropDuplicates(
-        ["model_id", "field"]
-    )

@@ -149,7 +149,3 @@ def forecast_linear(
     fit = linear_fit(usable, keys, x, y)
     grid = prediction_grid(fit, [*keys, "a", "b"], n, horizon, name=x_name)
     return grid.select(*keys, "point", x_name, (F.col("a") + F.col("b") * F.col(x_name)).alias(y_name))
-
-
-def add_days(df: DataFrame, ts: str, name: str = "x_days") -> DataFrame:
-    return df.withColumn(name, days_since_epoch(ts))
