@@ -1,26 +1,31 @@
 """Text quality by weak supervision: rules vote or abstain, and their votes are weighed by estimated accuracy.
 
 No rule decides alone.  Each votes good (1), bad (-1) or abstains (0) on a
-document.  Expectation-maximisation over the vote patterns of the whole corpus
-estimates how often each rule is right, without labels, and the posterior
-probability that a document is good decides whether it stays.
+document.  Texts are bad in different ways, and what sets a kind of bad text apart
+from a good one with an odd trait is that several rules see it.  So the corpus is
+taken as good texts, where rules err independently, and one kind of bad text for
+each two rules, which both tend to see it.  Expectation-maximisation over the vote
+patterns estimates how common each kind is and how often each rule errs, without
+labels, and the posterior probability that a document is good decides whether it
+stays.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kpiforge.llm import words
 
 MIN_WORDS = 50
-MAX_FALSE_ALARMS = 0.005
+AGREE = 0.9
 MEASURES = {
     "n_words": "long",
     "word_chars": "long",
@@ -31,6 +36,8 @@ MEASURES = {
     "n_marks": "long",
     "n_upper": "long",
     "n_ascii_letters": "long",
+    "n_tagged_words": "long",
+    "n_letterless": "long",
 }
 
 
@@ -48,6 +55,8 @@ def rules() -> dict[str, Column]:
         "length": _vote(F.col("n_words") >= 100, F.col("n_words") < MIN_WORDS),
         "word_length": _vote(_share("word_chars", "n_words").between(3, 10), ~_share("word_chars", "n_words").between(2, 15)),
         "symbols": _vote(_share("n_symbols", "n_words") < 0.02, _share("n_symbols", "n_words") > 0.1),
+        "tagged_words": _vote(_share("n_tagged_words", "n_words") < 0.05, _share("n_tagged_words", "n_words") > 0.2),
+        "letterless": _vote(_share("n_letterless", "n_words") < 0.1, _share("n_letterless", "n_words") > 0.2),
         "marks": _vote(_share("n_marks", "n_words") < 0.1, _share("n_marks", "n_words") > 0.5),
         "capitals": _vote(_share("n_upper", "n_ascii_letters") < 0.15, _share("n_upper", "n_ascii_letters") > 0.4),
         "repeats": _vote(_share("n_repeat_words", "n_words") < 0.1, _share("n_repeat_words", "n_words") > 0.4),
@@ -104,6 +113,12 @@ def _measure(part: words.Texts) -> list[np.ndarray]:
     for k in range(3):
         repeated[hit + k] = True
 
+    # Words with symbols attached, unlike symbols that stand alone, and words without any letter.
+    in_word = lambda flags: np.diff(np.append(0, np.cumsum(flags))[np.stack([part.start, part.end])], axis=0)[0]
+    attached = in_word(_SYMBOLS[data])
+    tagged = (attached > 0) & (attached < part.end - part.start)
+    letterless = in_word(_LETTERS[data] | (data >= 128)) == 0
+
     return [
         np.diff(part.first),
         words.counts_between(characters, bounds),
@@ -114,6 +129,8 @@ def _measure(part: words.Texts) -> list[np.ndarray]:
         words.counts_between(_MARKS[data], bounds),
         words.counts_between(_UPPER[data], bounds),
         words.counts_between(_LETTERS[data], bounds),
+        words.counts_between(tagged, part.first),
+        words.counts_between(letterless, part.first),
     ]
 
 
@@ -144,56 +161,63 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def pattern() -> Column:
+    """All votes on a measured document as one number, the last rule being its lowest digit to base 3."""
+    code = F.lit(0)
+    for vote in rules().values():
+        code = code * 3 + vote + 1
+    return code
+
+
 @dataclass
 class VoteModel:
-    """The share of good documents, and how often each rule votes right on good and on bad ones."""
+    """How common good texts (first) and each kind of bad ones are, and how often each rule votes bad on them."""
 
-    good_share: float
-    right_on_good: dict[str, float]
-    right_on_bad: dict[str, float]
+    shares: np.ndarray
+    votes_bad: np.ndarray
 
-    def posterior(self) -> Column:
-        """The probability that a measured document is good, given all votes."""
-        odds = F.lit(math.log(self.good_share / (1 - self.good_share)))
-        for name, vote in rules().items():
-            good, bad = self.right_on_good[name], self.right_on_bad[name]
-            odds += F.when(vote > 0, math.log(good / (1 - bad))).when(vote < 0, math.log((1 - good) / bad)).otherwise(0.0)
-        return 1 / (1 + F.exp(-odds))
+    def by_kind(self, votes: np.ndarray) -> np.ndarray:
+        """Per row of votes the probability of good (first) and of each kind of bad."""
+        odds = np.log(self.shares) + (votes > 0) @ np.log(1 - self.votes_bad).T + (votes < 0) @ np.log(self.votes_bad).T
+        odds = np.exp(odds - odds.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit_votes(measured: DataFrame, max_steps: int = 500) -> VoteModel:
-    """Estimate the rules' accuracies from how they agree over all measured documents.
+def fit_votes(measured: DataFrame, max_steps: int = 500) -> dict[int, float]:
+    """The probability that a document is good, by its vote pattern, for all patterns of the measured documents.
 
     Spark counts the vote patterns, at most 3 to the number of rules; the
-    estimation runs on these counts.  It starts from the guess that a document
-    with a bad vote is rather bad.  Bad texts are bad in different ways, so a rule
-    may miss most of them.  A rule gives at most ``MAX_FALSE_ALARMS`` of the good
-    documents a bad vote; without this bound, one large family of bad texts that
-    several rules see would pass for the only one.  Without documents, the starting
-    values are returned.
+    estimation runs on these counts.  The two rules of a kind of bad text see nine
+    tenths of it or more, so what only one rule sees is no kind of its own; every rule
+    is right on at least half of the good texts.
     """
-    names = list(rules())
-    rows = measured.select(*(v.alias(k) for k, v in rules().items())).groupBy(*names).count().collect()
-    share, on_good, on_bad = 0.9, np.full(len(names), 1 - MAX_FALSE_ALARMS), np.full(len(names), 0.3)
-    if rows:
-        votes = np.array([r[:-1] for r in rows], float)
-        weight = np.array([r[-1] for r in rows], float)
-        up, down = votes > 0, votes < 0
-        good = np.where(down.any(axis=1), 0.2, 0.95)
-        for _ in range(max_steps):
-            before = good
-            as_good, as_bad = weight * good, weight * (1 - good)
-            # A few made-up votes keep rules that hardly vote near their start.
-            on_good = (as_good @ up + 4.99) / (as_good @ (up | down) + 5)
-            on_good = np.maximum(on_good, 1 - MAX_FALSE_ALARMS)
-            on_bad = (as_bad @ down + 1.5) / (as_bad @ (up | down) + 5)
-            on_bad = np.clip(on_bad, 2 * MAX_FALSE_ALARMS, 0.999)
-            share = float((as_good.sum() + 0.9) / (weight.sum() + 1))
-            odds = math.log(share / (1 - share)) + up @ np.log(on_good / (1 - on_bad)) + down @ np.log((1 - on_good) / on_bad)
-            good = 1 / (1 + np.exp(-odds))
-            if np.abs(good - before).max() < 1e-7:
-                break
-    return VoteModel(share, dict(zip(names, map(float, on_good))), dict(zip(names, map(float, on_bad))))
+    pairs = list(combinations(range(len(rules())), 2))
+    own = np.zeros((1 + len(pairs), len(rules())), bool)
+    for kind, pair in enumerate(pairs, 1):
+        own[kind, pair] = True
+    start = np.where(own, AGREE, 1 - AGREE)
+    start[0] = 0.03
+    prior = np.append(0.9, np.full(len(pairs), 0.1 / len(pairs)))
+    model = VoteModel(prior, start)
+
+    counts = measured.groupBy(pattern().alias("pattern")).count().orderBy("pattern").collect()
+    if not counts:
+        return {}
+    code, weight = np.array(counts, float).T
+    votes = code.astype(int)[:, None] // 3 ** np.arange(len(rules()))[::-1] % 3 - 1
+    for _ in range(max_steps):
+        kinds = model.by_kind(votes) * weight[:, None]
+        bad, all_votes = kinds.T @ (votes < 0), kinds.T @ (votes != 0)
+        # Two made-up votes keep rules that hardly vote near their start.
+        votes_bad = (bad + 2 * start) / (all_votes + 2)
+        votes_bad = np.clip(votes_bad, np.where(own, AGREE, 0.001), 0.999)
+        votes_bad[0] = np.minimum(votes_bad[0], 0.5)
+        shares = (kinds.sum(axis=0) + prior) / (weight.sum() + 1)
+        moved = np.abs(shares - model.shares).max() + np.abs(votes_bad - model.votes_bad).max()
+        model = VoteModel(shares, votes_bad)
+        if moved < 1e-7:
+            break
+    return dict(zip(code.astype(int).tolist(), model.by_kind(votes)[:, 0].tolist()))
 
 
 def verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,18 +227,28 @@ def verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     Texts are read twice: once for the votes of the corpus, once for the verdicts.
     """
     measured = measure(docs, [id_col], text_col)
-    model = fit_votes(measured)
+    p_good = F.create_map(*(F.lit(x) for item in fit_votes(measured).items() for x in item)).cast("map<int,double>")
     return (
         measured.withColumn("base_failed", base_failed())
-        .withColumn("p_good", model.posterior())
+        .withColumn("p_good", p_good[pattern()])
         .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5))
     )
 
 
+@F.arrow_udf(returnType=T.StructType([T.StructField(name, T.LongType()) for name in MEASURES]))
+def _measures(texts: pa.Array) -> pa.Array:
+    parts = [_measure(part) for part in words.slices(texts)]
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in zip(*parts)], list(MEASURES))
+
+
 def good_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with their own columns."""
+    """The rows of ``docs`` that stay, with their own columns.
+
+    Only texts go to the Python workers, and only measures come back.
+    """
+    p_good = fit_votes(measure(docs.select(text_col), [], text_col))
     inner = {c: f"__{i}" for i, c in enumerate(docs.columns)}
-    measured = measure(docs.toDF(*inner.values()), list(inner.values()), inner[text_col])
-    model = fit_votes(measure(docs.select(text_col), [], text_col))
-    kept = measured.where(~base_failed() & (model.posterior() >= 0.5))
+    measured = docs.toDF(*inner.values()).withColumn("__measures", _measures(F.col(inner[text_col]).cast("string")))
+    stays = ~base_failed() & pattern().isin([code for code, p in p_good.items() if p >= 0.5])
+    kept = measured.select(*inner.values(), "__measures.*").where(stays)
     return kept.select(*(F.col(v).alias(k) for k, v in inner.items()))

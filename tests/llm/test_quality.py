@@ -40,6 +40,19 @@ def test_votes_separate_clean_from_damaged_texts(make_docs):
     assert stay.columns == docs.columns and {r.doc_id for r in stay.collect()} == kept
 
 
+def test_one_bad_vote_does_not_decide(make_docs):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("aeioubdfgklmnprst") for _ in range(rng.randint(2, 8)))
+    clean = [" ".join(word() for _ in range(rng.randint(100, 300))) for _ in range(200)]
+    shouted = [" ".join(word().upper() for _ in range(120)) for _ in range(4)]  # only its capitals are odd
+    tagged = [" ".join(word() + "%%%" for _ in range(120)) for _ in range(15)]  # odd to two rules
+    docs = make_docs(list(enumerate(clean + shouted + tagged)))
+    rows = quality.verdicts(docs).select("*", *(v.alias(f"vote_{k}") for k, v in quality.rules().items())).collect()
+    bad_votes = {r.doc_id: sum(r[f"vote_{k}"] < 0 for k in quality.rules()) for r in rows}
+    assert all(bad_votes[200 + i] == 1 for i in range(4)) and all(bad_votes[204 + i] == 2 for i in range(15))
+    assert {r.doc_id for r in rows if r.kept} == set(range(204))
+
+
 def test_clashing_columns_and_empty_tables(make_docs):
     docs = make_docs([(1, "a b"), (1, "a b"), (None, None)]).withColumnRenamed("source", "n_words")
     assert quality.verdicts(docs).count() == 3
