@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiforge.llm import words
-from kpiforge.llm.packed import pack, unpack
 from kpiforge.session import run_dir
 
 WINDOW = 20
@@ -74,13 +73,13 @@ def _anchored(docs: DataFrame) -> DataFrame:
 
 
 def _windows(stretches: DataFrame) -> DataFrame:
-    """``window`` (hash), ``id`` and ``at`` of all windows of the stretches ``at`` and ``n`` list, from packed texts."""
+    """``window`` (hash), ``id`` and ``at`` of all windows of the stretches that ``spans`` lists."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text in enumerate(unpack(batch)):
+            for i in range(len(batch)):
                 wanted = np.array([(x["at"], x["n"]) for x in batch.column("spans")[i].as_py()], np.int64)
-                (part,) = words.slices(pa.array([text], pa.large_binary()).view(pa.large_string()), len(text) + 1)
+                (part,) = words.slices(batch.column("text").slice(i, 1))
                 own = part.hashes()
                 own = words.range_hashes(own, np.arange(max(0, len(own) - WINDOW + 1)), np.arange(WINDOW, len(own) + 1))
                 at = np.concatenate([np.arange(a, a + n) for a, n in wanted])
@@ -116,9 +115,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     distinct = met.groupBy("anchor", "stretch").agg(F.min(F.struct("id", "at", "n")).alias("first"))
     several = distinct.groupBy("anchor").count().where("count > 1").select("anchor")
     open_ends = distinct.join(several, "anchor", "left_semi").select("first.*").groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
-    texts = pack(docs)
     near = open_ends.withColumnRenamed("id", "other")
-    windows = _windows(texts.join(near, F.col("id").eqNullSafe(F.col("other"))).drop("other"))
+    windows = _windows(docs.join(near, F.col("id").eqNullSafe(F.col("other"))).drop("other"))
     parts = _later(windows, "window").select("id", F.col("at").alias("from"), (F.col("at") + WINDOW).alias("to"))
     return whole.unionByName(parts)
 
@@ -137,8 +135,8 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, spans in zip(unpack(batch), batch.column("spans")):
-                found = text.split()
+            for text, spans in zip(batch.column("text"), batch.column("spans")):
+                found = (text.as_py() or b"").split()
                 sizes.append(len(found))
                 stay = np.ones(len(found), bool)
                 for span in spans.as_py() or ():
@@ -150,7 +148,8 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 [id_col, "n_words", "n_removed", "kept"],
             )
 
-    joined = pack(named).join(spans, F.col("id").eqNullSafe(F.col("other")), "left").drop("other")
+    texts = named.withColumn("text", F.col("text").cast("binary"))
+    joined = texts.join(spans, F.col("id").eqNullSafe(F.col("other")), "left").drop("other")
     schema = T.StructType([docs.schema[id_col]]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
     return joined.mapInArrow(run, schema)
 
