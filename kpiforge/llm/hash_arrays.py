@@ -51,7 +51,9 @@ def with_arrays(table: DataFrame, folder: str, counts: list[str]) -> DataFrame:
             values = np.concatenate([np.stack([c.to_numpy() for c in b.columns[1:]], axis=1) for b in parts])
             os.makedirs(folder, exist_ok=True)
             name = f"{folder}/{int(keys[0]) + (1 << 63):020d}"
-            for kind, array in (("counts", values.astype(np.uint32)), ("keys", keys)):
+            # Half the size will do for all but the largest counts.
+            narrow = values.max() < 1 << 32
+            for kind, array in (("counts", values.astype(np.uint32) if narrow else values), ("keys", keys)):
                 fresh = f"{name}.{uuid.uuid4().hex}"
                 with open(fresh, "wb") as file:
                     np.save(file, array)
