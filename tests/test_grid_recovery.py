@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from kpiforge.operators import recover
 from kpiforge.tables import read_table
@@ -76,3 +77,22 @@ def test_body_cells_and_catalog(case):
             n_body = len(v["body"]) // len(v["names"])
             want_cat[k] = (v["names"], n_body, len(v["names"]))
     assert cat == want_cat
+
+
+def test_rows_of_one_grid_are_spread(spark, monkeypatch):
+    """A grid longer than a chunk isn't gathered in one task, and chunks leave the result as it is."""
+    rows = [(1, 0, i, "csv", [("Zona" if i == 0 else f"z{i}", None), ("Casos" if i == 0 else None, float(i) if i else None), (None, 2.0 if i else None)]) for i in range(60)]
+    grid = spark.createDataFrame(rows, "doc_id long, table_idx int, row_idx long, ext string, cells array<struct<text:string,num:double>>")
+    whole = sorted(recover.promote_table(grid).collect())
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    monkeypatch.setattr(recover, "CHUNK_BITS", 2)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        body = recover.Recovered(grid).rows()
+        assert body.select(F.spark_partition_id()).distinct().count() > 1
+        assert sorted(recover.promote_table(grid).collect()) == whole and len(whole) > 59
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
