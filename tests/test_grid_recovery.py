@@ -96,3 +96,26 @@ def test_rows_of_one_grid_are_spread(spark, monkeypatch):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_rows_of_one_run_are_spread(spark, monkeypatch):
+    """The block of a long run is found without gathering the run, and whole rows go to more tasks when there are more."""
+    rows = [(1, 0, i, "csv", [(None if i < 6 else f"z{i}", 1.0), (None, 2.0)]) for i in range(60)] + [(2, 0, i, "csv", [("a", None)]) for i in range(3)]
+    grid = spark.createDataFrame(rows, "doc_id long, table_idx int, row_idx long, ext string, cells array<struct<text:string,num:double>>")
+    whole = sorted(recover.unique_names(grid).collect())
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    monkeypatch.setattr(recover, "CHUNK_BITS", 2)
+    monkeypatch.setattr(recover, "ROWS_PER_TASK", 5)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        numbered = recover._numbered_rows(grid, recover._tasks(grid))
+        assert numbered.rdd.getNumPartitions() == 13
+        run = recover._candidates(numbered).where("doc_id = 1")
+        assert run.count() == 54 and run.select(F.spark_partition_id()).distinct().count() > 1
+        assert {tuple(r)[:5] for r in recover.main_block(grid).collect()} == {(1, 0, 6, 59, 54), (2, 0, 0, 2, 3)}
+        assert sorted(recover.unique_names(grid).collect()) == whole and whole
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
