@@ -100,10 +100,11 @@ def _later(rows: DataFrame, *key: str) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``id``, ``from`` and ``to`` (words, exclusive) of windows that repeat an earlier one; spans may overlap.
 
-    ``docs`` has the columns ``id`` and ``text``.
+    ``docs`` has the columns ``id`` and ``text``, the text as binary UTF-8.
     """
     spark = docs.sparkSession
-    rows = _anchored(docs)
+    as_string = F.col("text").cast("string").alias("text")
+    rows = _anchored(docs.select("id", as_string))
     often = rows.groupBy("anchor").count().where("count > 1").select("anchor")
     out = run_dir(spark, "repeated_anchors")
     rows.join(often, "anchor", "left_semi").write.parquet(out)
@@ -116,7 +117,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     several = distinct.groupBy("anchor").count().where("count > 1").select("anchor")
     open_ends = distinct.join(several, "anchor", "left_semi").select("first.*").groupBy("id").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
     near = open_ends.withColumnRenamed("id", "other")
-    windows = _windows(docs.join(near, F.col("id").eqNullSafe(F.col("other"))).drop("other"))
+    windows = _windows(docs.join(near, F.col("id").eqNullSafe(F.col("other"))).select("id", as_string, "spans"))
     parts = _later(windows, "window").select("id", F.col("at").alias("from"), (F.col("at") + WINDOW).alias("to"))
     return whole.unionByName(parts)
 
@@ -129,7 +130,8 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     one.  All windows are judged on the input.  A null text has no words.  Rows with
     equal ids count as one document: they don't repeat each other.
     """
-    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    # The same columns here and in ``repeated_spans``, so that one exchange of all texts serves both joins.
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     spans = repeated_spans(named).groupBy(F.col("id").alias("other")).agg(F.collect_set(F.struct("from", "to")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +150,7 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 [id_col, "n_words", "n_removed", "kept"],
             )
 
-    texts = named.withColumn("text", F.col("text").cast("binary"))
-    joined = texts.join(spans, F.col("id").eqNullSafe(F.col("other")), "left").drop("other")
+    joined = named.join(spans, F.col("id").eqNullSafe(F.col("other")), "left").drop("other")
     schema = T.StructType([docs.schema[id_col]]).add("n_words", "long").add("n_removed", "long").add("kept", "string")
     return joined.mapInArrow(run, schema)
 

@@ -46,3 +46,18 @@ def test_odd_tables(make_docs):
     docs = make_docs([(1, text), (1, text), (None, text), (2, "short")]).withColumnRenamed("source", "id")
     assert sorted(((r.doc_id or 0), r.n_removed) for r in repeats.report(docs).collect()) == [(0, 0), (1, 30), (1, 30), (2, 0)]
     assert repeats.report(make_docs([])).count() == 0
+
+
+def test_both_joins_share_one_exchange_of_the_texts(spark, make_docs):
+    text = " ".join(f"w{i}" for i in range(30))
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in names:
+        spark.conf.set(name, "-1")
+    try:
+        got = repeats.report(make_docs([(1, text), (2, f"{text} {text}"), (3, f"more {text}")]))
+        assert {r.doc_id: r.n_removed for r in got.collect()} == {1: 0, 2: 60, 3: 30}
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+    plan = got._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"\+- Exchange hashpartitioning\(coalesce\(id#", plan)) == 1
