@@ -2,9 +2,9 @@
 
 ``groupBy().applyInPandas`` lets adaptive execution merge small shuffles into a
 few tasks, which suits byte-heavy work but starves CPU-heavy fits of small
-inputs.  Here keys are hashed into a fixed number of slots with a
-number-based repartition, which adaptive execution keeps, and each task
-streams its sorted rows one key at a time, so memory holds a single group.
+inputs.  Here keys are hashed straight into a fixed number of tasks, which
+adaptive execution keeps, and each task streams its sorted rows one key at a
+time, so memory holds a single group.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-SLOT = "_slot"
 
 
 def spread_apply(
@@ -27,12 +24,7 @@ def spread_apply(
 ) -> DataFrame:
     """Apply ``func`` to every key's rows (one pandas frame per key) across ``slots`` tasks."""
     n = slots or df.sparkSession.sparkContext.defaultParallelism
-    spread = (
-        df.withColumn(SLOT, F.pmod(F.xxhash64(F.col(key)), F.lit(n)))
-        .repartition(n, SLOT)
-        .sortWithinPartitions(key)
-        .drop(SLOT)
-    )
+    spread = df.repartition(n, key).sortWithinPartitions(key)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending: pd.DataFrame | None = None

@@ -20,3 +20,14 @@ def test_groups_are_whole_across_batches(spark):
     got = {r.k: (r.n, r.s) for r in spread_apply(df, "k", summary, "k long, n long, s double", slots=3).collect()}
     want = {r.k: (r.n, r.s) for r in df.groupBy("k").agg(F.count("*").alias("n"), F.sum("v").alias("s")).collect()}
     assert got == want
+
+
+def test_every_task_gets_its_share_of_the_keys(spark):
+    df = spark.range(0, 1200).select(F.col("id").alias("k"))
+
+    def own(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf[["k"]]
+
+    dealt = spread_apply(df, "k", own, "k long", slots=12).groupBy(F.spark_partition_id()).count()
+    sizes = [r["count"] for r in dealt.collect()]
+    assert len(sizes) == 12 and max(sizes) < 150
