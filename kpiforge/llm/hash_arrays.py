@@ -14,7 +14,6 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: Stands for this count or a larger one where counts take one byte.
 _FULL = 255
@@ -28,15 +27,6 @@ def mounted(folder: str) -> str:
     return parts.path
 
 
-def summed_by_range(rows: DataFrame) -> DataFrame:
-    """The sums of ``c`` per ``key`` with each range of keys in one partition; one exchange serves both.
-
-    Other columns depend on the key and stay.
-    """
-    others = [F.first(x).alias(x) for x in rows.columns if x not in ("key", "c")]
-    return rows.repartitionByRange("key").groupBy("key").agg(*others, F.sum("c").alias("c"))
-
-
 def write_arrays(folder: str, keys: np.ndarray, values: np.ndarray, exact: bool = True) -> None:
     """Write sorted, distinct keys (int64) and a row of counts for each as one file of ``folder``.
 
@@ -105,13 +95,11 @@ class _File:
         cells = (offsets >> self._shift).astype(np.int64)
         wanted = (offsets >> self._drop).astype(self._kind)
         low, stop = self._first[cells], self._first[cells + 1]
-        high = stop
-        for _ in range(int((stop - low).max()).bit_length()):
-            middle = (low + high) >> 1
-            open_ = low < high
-            less = open_ & (self._own[np.minimum(middle, len(self) - 1)] < wanted)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        found = inside & (low < stop) & (self._own[np.minimum(low, len(self) - 1)] == wanted)
+        # Halving steps pass all smaller keys of the cell.
+        for bit in reversed(range(int((stop - low).max()).bit_length())):
+            ahead = low + (1 << bit)
+            low = np.where((ahead <= stop) & (self._own.take(ahead - 1, mode="clip") < wanted), ahead, low)
+        found = inside & (low < stop) & (self._own.take(low, mode="clip") == wanted)
         return np.where(found, low, -1)
 
     def counts(self, at: np.ndarray) -> np.ndarray:

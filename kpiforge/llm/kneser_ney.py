@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kpiforge.llm import words
-from kpiforge.llm.hash_arrays import HashArrays, mounted, summed_by_range, with_arrays, write_arrays
+from kpiforge.llm.hash_arrays import HashArrays, mounted, with_arrays, write_arrays
 from kpiforge.llm.run_counts import MAX_PARTS, PACKED, PACKED_FIELDS, by_part, grouped, hashes, pack, run_keys, total, unpack
 from kpiforge.session import run_dir
 
@@ -159,8 +159,9 @@ def train(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> Model:
     out = run_dir(spark, "kneser_ney")
     folder = mounted(out)
 
-    counted = with_arrays(summed_by_range(_counted_tokens(texts)), f"{folder}/token_arrays", ["c"])
-    counted.write.parquet(f"{out}/token", compression="zstd")
+    # Summed first, so finding the ranges doesn't read the texts again.
+    counted = _counted_tokens(texts).groupBy("key").agg(F.sum("c").alias("c")).repartitionByRange("key")
+    with_arrays(counted, f"{folder}/token_arrays", ["c"]).write.parquet(f"{out}/token", compression="zstd")
     tokens = spark.read.parquet(f"{out}/token")
     n_tokens, n_words = tokens.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     # No more than 1 / FREQUENT tokens can be that frequent.
@@ -229,7 +230,8 @@ def score(docs: DataFrame, model: Model, keep: list[str], text_col: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch.column(len(keep))):
+            # Larger slices ask each file of the model less often.
+            for part in words.slices(batch.column(len(keep)), 4 * words.SLICE_BYTES):
                 tokens, first = _tokens(part)
                 numbers, count = _numbered(model.folder, tokens)
                 p = _probabilities(model, numbers, _before(numbers, first, model.order))
